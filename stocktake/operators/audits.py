@@ -57,12 +57,13 @@ def audit_visits(lines: DataFrame) -> DataFrame:
     return lines.groupBy("audit_name", "bin").agg(F.min("audit_time").alias("audit_time"))
 
 
-_VISIT_ORDER = (F.asc_nulls_last("audit_time"), F.asc("audit_name"))
+def _visit_order():
+    return (F.asc_nulls_last("audit_time"), F.asc("audit_name"))
 
 
 def ranked_audit_visits(visits: DataFrame) -> DataFrame:
     """Numbers each bin's visits 1, 2, ... by time (nulls last), then audit name."""
-    order = Window.partitionBy("bin").orderBy(*_VISIT_ORDER)
+    order = Window.partitionBy("bin").orderBy(*_visit_order())
     return visits.withColumn("cycle", F.row_number().over(order))
 
 
@@ -73,7 +74,7 @@ def cycle_columns(visits: DataFrame, zone: str) -> DataFrame:
     before the shuffle and a heavily audited bin costs no more than two rows
     per partition.
     """
-    order = Window.partitionBy("bin").orderBy(*_VISIT_ORDER)
+    order = Window.partitionBy("bin").orderBy(*_visit_order())
     top = visits.withColumn("cycle", F.row_number().over(order)).where(F.col("cycle") <= 2)
 
     def pick(k: int, value):

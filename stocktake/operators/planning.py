@@ -12,8 +12,9 @@ from stocktake.functions import task_name
 from stocktake.operators.ordinal import with_ordinal
 from stocktake.session import bounded_broadcast
 
-# Earlier tier first, then longest idle (bins never moved last), then name.
-PRIORITY = (F.asc("tier"), F.asc_nulls_last("last_movement_date"), F.asc("bin"))
+def priority() -> list[Column]:
+    """Earlier tier first, then longest idle (bins never moved last), then name."""
+    return [F.asc("tier"), F.asc_nulls_last("last_movement_date"), F.asc("bin")]
 
 
 def group_types(groups: DataFrame, group: str | None = None) -> DataFrame:
@@ -55,7 +56,7 @@ def eligible_bins(in_group: DataFrame) -> DataFrame:
 
 def bin_priority_order(eligible: DataFrame) -> DataFrame:
     """All eligible bins numbered by priority, without a single-partition sort."""
-    return with_ordinal(eligible, list(PRIORITY), "priority_rank")
+    return with_ordinal(eligible, priority(), "priority_rank")
 
 
 def shuffle_key(seed: int) -> Column:
@@ -77,8 +78,8 @@ def select_bins(eligible: DataFrame, n_bins: int) -> DataFrame:
     each partition keeps at most ``n_bins`` rows, so the numbering that
     follows works on the bounded selection only.
     """
-    top = eligible.orderBy(*PRIORITY).limit(n_bins)
-    return top.withColumn("priority_rank", F.row_number().over(Window.orderBy(*PRIORITY)).cast("long"))
+    top = eligible.orderBy(*priority()).limit(n_bins)
+    return top.withColumn("priority_rank", F.row_number().over(Window.orderBy(*priority())).cast("long"))
 
 
 def shuffled_selection(selected: DataFrame, seed: int, by: list[str] | None = None) -> DataFrame:
@@ -138,7 +139,7 @@ def all_groups_plan(report: DataFrame, groups: DataFrame, plan: PlanSettings) ->
     ``n_bins`` rows per partition.
     """
     eligible = eligible_bins(bins_in_group(report, groups, None))
-    rank = F.row_number().over(Window.partitionBy("group_name").orderBy(*PRIORITY))
+    rank = F.row_number().over(Window.partitionBy("group_name").orderBy(*priority()))
     selected = eligible.withColumn("priority_rank", rank).where(F.col("priority_rank") <= plan.n_bins)
     dealt = deal_into_tasks(shuffled_selection(selected, plan.seed, ["group_name"]),
                             plan.n_tasks, ["group_name"])

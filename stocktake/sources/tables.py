@@ -14,17 +14,30 @@ TABLE_NAMES = (
 class WarehouseTables:
     """The warehouse export tables, read on first use from ``root/<name>.parquet``.
 
+    ``frames`` supplies tables directly (for example filtered or streamed
+    versions); they take precedence over the files.
+
     Each property is a lazy DataFrame, so Catalyst prunes columns and pushes
     filters into the Parquet scan of whatever a query touches.
     """
 
-    def __init__(self, spark: SparkSession, root: str):
+    def __init__(self, spark: SparkSession, root: str | None = None,
+                 frames: dict[str, DataFrame] | None = None):
         self.spark = spark
-        self.root = root.rstrip("/")
+        self.root = root.rstrip("/") if root else None
+        self.frames = dict(frames or {})
 
     def table(self, name: str) -> DataFrame:
+        if name in self.frames:
+            return self.frames[name]
+        if self.root is None:
+            raise KeyError(f"table {name!r} was not given")
         return self.spark.read.parquet(f"{self.root}/{name}.parquet")
 
+    def replace(self, **frames: DataFrame) -> "WarehouseTables":
+        """A copy in which the named tables are the given DataFrames."""
+        return WarehouseTables(self.spark, self.root, {**self.frames, **frames})
+
     def __getattr__(self, name: str) -> DataFrame:
         if name in TABLE_NAMES:
             return self.table(name)
