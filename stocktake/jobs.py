@@ -23,6 +23,7 @@ from stocktake.operators import stock as st
 from stocktake.plans import report as rp
 from stocktake.plans import tasks as tk
 from stocktake.sources import snapshots
+from stocktake.session import job_dir
 from stocktake.sources.tables import WarehouseTables
 
 SETTINGS = AuditSettings()
@@ -82,7 +83,8 @@ def sku_bin_list(spark: SparkSession, tables_dir: str) -> DataFrame:
 def container_quality_checks(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Site containers whose type data would silently change the report."""
     t = _tables(spark, tables_dir)
-    return bn.container_quality_checks(t.containers, t.descriptors, SETTINGS.site)
+    checks = bn.container_quality_checks(t.containers, t.descriptors, SETTINGS.site)
+    return _written(spark, checks, job_dir(spark, "quarantine"))
 
 
 # --- stock ----------------------------------------------------------------------
@@ -287,13 +289,16 @@ def bin_accuracy(spark: SparkSession, tables_dir: str) -> DataFrame:
 # --- report and planning --------------------------------------------------------
 
 def per_bin_report(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The per-bin report of the site."""
-    return _report(_tables(spark, tables_dir))
+    """The per-bin report of the site, written with the bin list beside it."""
+    return _publish_report(spark, _tables(spark, tables_dir), job_dir(spark, "report"))
 
 
 def multi_site_report(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The per-bin report of every site."""
-    return rp.multi_site_report(_tables(spark, tables_dir), SETTINGS)
+    """The per-bin report of every site, written as one folder per site."""
+    out = job_dir(spark, "site_reports")
+    report = rp.multi_site_report(_tables(spark, tables_dir), SETTINGS)
+    report.write.mode("overwrite").partitionBy("site").parquet(out)
+    return spark.read.parquet(out).select(*report.columns)
 
 
 def input_checks(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -352,9 +357,9 @@ def selection_shortfall(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def next_audit_tasks(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The next audit tasks of the group."""
+    """The next audit tasks of the group, written as the task list."""
     t = _tables(spark, tables_dir)
-    return tk.next_audit_tasks(_report(t), t.audit_groups, PLAN).select(*tk.TASK_COLUMNS)
+    return _plan_and_publish(spark, _report(t), t, job_dir(spark, "tasks")).select(*tk.TASK_COLUMNS)
 
 
 def idle_bin_tasks(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -394,3 +399,160 @@ def campaign_schedule(spark: SparkSession, tables_dir: str) -> DataFrame:
     t = _tables(spark, tables_dir)
     cycles = pl.check_group(t.audit_groups, PLAN.group)
     return tk.campaign_schedule(_eligible(t), cycles, PLAN.n_bins)
+
+
+# --- sources, sinks and whole runs ----------------------------------------------
+
+def _written(spark: SparkSession, df: DataFrame, path: str) -> DataFrame:
+    """Writes ``df`` as Parquet and returns the table read back (lineage cut)."""
+    df.write.mode("overwrite").parquet(path)
+    return spark.read.parquet(path).select(*df.columns)
+
+
+def descriptor_pages_ingest(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Typed descriptors from the landed pages of the descriptor endpoint."""
+    from stocktake.sources.paged_json import descriptors_from_pages
+    return descriptors_from_pages(_tables(spark, tables_dir).descriptor_pages)
+
+
+def inventory_export_ingest(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The stock export landed as a typed table."""
+    from stocktake.sources.exports import typed_inventory
+    out = job_dir(spark, "inventory_export")
+    return _written(spark, typed_inventory(_tables(spark, tables_dir).inventory), out)
+
+
+def audit_export_ingest(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The audit export landed with typed time and quantities."""
+    import logging
+
+    from stocktake.sources.exports import typed_audit_lines
+    out = job_dir(spark, "audit_export")
+    typed = _written(spark, typed_audit_lines(_tables(spark, tables_dir).audit_lines), f"{out}/lines")
+    unparsed = typed.where(F.col("audit_time").isNull()).count()
+    spark.range(1).select(F.lit(unparsed).alias("unparsed_times")).write.mode("overwrite").json(f"{out}/metrics")
+    logging.getLogger(__name__).warning("%d audit lines have a time that does not parse", unparsed)
+    return typed
+
+
+def _publish_report(spark: SparkSession, t: WarehouseTables, folder: str) -> DataFrame:
+    from stocktake.plans.run import bin_list_with_stows
+    from stocktake.sinks.files import write_csv, write_report_csv
+    from stocktake.sources.report_csv import read_report_csv
+    write_report_csv(_report(t), f"{folder}/per_bin_report.csv")
+    write_csv(bin_list_with_stows(t, SETTINGS.site), f"{folder}/bin_list.csv")
+    return read_report_csv(spark, f"{folder}/per_bin_report.csv")
+
+
+def report_csv_export(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The per-bin report written as CSV with operator headers, read back."""
+    from stocktake.sinks.files import write_report_csv
+    from stocktake.sources.report_csv import read_report_csv
+    out = f"{job_dir(spark, 'report_csv')}/per_bin_report.csv"
+    write_report_csv(_report(_tables(spark, tables_dir)), out)
+    return read_report_csv(spark, out)
+
+
+def _plan_and_publish(spark: SparkSession, report: DataFrame, t: WarehouseTables, folder: str) -> DataFrame:
+    from stocktake.sinks.files import write_task_list
+    tk.warn_on_shortfall(_eligible_from(report, t), PLAN.n_bins)
+    tasks = _written(spark, tk.next_audit_tasks(report, t.audit_groups, PLAN), f"{folder}/tasks")
+    write_task_list(tasks, f"{folder}/next_tasks.csv")
+    return tasks
+
+
+def _eligible_from(report: DataFrame, t: WarehouseTables) -> DataFrame:
+    return tk.group_eligible(report, t.audit_groups, PLAN.group)
+
+
+def resume_from_saved_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Tasks planned from a saved report file alone."""
+    from stocktake.sinks.files import write_report_csv
+    from stocktake.sources.report_csv import read_report_csv
+    t = _tables(spark, tables_dir)
+    folder = job_dir(spark, "resume")
+    write_report_csv(_report(t), f"{folder}/per_bin_report.csv")
+    saved = read_report_csv(spark, f"{folder}/per_bin_report.csv")
+    return _plan_and_publish(spark, saved, t, folder).select(*tk.TASK_COLUMNS)
+
+
+def task_payloads(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """One audit-creation document per planned task, written to an outbox."""
+    from stocktake.sinks.files import task_payloads as payloads_of
+    from stocktake.sinks.files import write_payloads
+    t = _tables(spark, tables_dir)
+    folder = job_dir(spark, "payloads")
+    tasks = _written(spark, tk.next_audit_tasks(_report(t), t.audit_groups, PLAN), f"{folder}/tasks")
+    payloads = payloads_of(tasks)
+    write_payloads(payloads, f"{folder}/outbox")
+    return payloads
+
+
+def resume_payload_publish(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Payloads only of tasks that do not exist as audits yet."""
+    from stocktake.sinks.files import task_payloads as payloads_of
+    from stocktake.sinks.files import write_payloads
+    t = _tables(spark, tables_dir)
+    folder = job_dir(spark, "payload_resume")
+    tasks = _written(spark, tk.next_audit_tasks(_report(t), t.audit_groups, PLAN), f"{folder}/tasks")
+    created = t.audits.select(F.col("name").alias("task_name"))
+    pending = payloads_of(tasks).join(created, "task_name", "left_anti").select("task_name", "payload")
+    pending = _written(spark, pending, f"{folder}/pending")
+    write_payloads(pending, f"{folder}/outbox")
+    return pending
+
+
+def bulk_import_export(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The stock table as size-capped CSV files for bulk import."""
+    from stocktake.sinks.files import write_bulk_import
+    out = f"{job_dir(spark, 'bulk_import')}/Inventory"
+    return write_bulk_import(spark, _tables(spark, tables_dir).inventory, "Inventory", out)
+
+
+def inventory_snapshot(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The site's stock saved as baseline (first run only) and current copy."""
+    from stocktake.sinks.snapshots import inventory_snapshot as snapshot
+    t = _tables(spark, tables_dir)
+    folder = job_dir(spark, "snapshots")
+    saved = snapshot(spark, t.inventory, t.baseline_snapshots, SETTINGS.site, PLAN.run_at, SETTINGS.zone, folder)
+    return _written(spark, saved, f"{folder}/saved")
+
+
+def run_audit_cycle(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The whole planning run with the default settings."""
+    from stocktake.plans.run import run_audit_cycle as run
+    folder = job_dir(spark, "run")
+    tasks = run(spark, _tables(spark, tables_dir), SETTINGS, PLAN, folder)
+    return _written(spark, tasks, f"{folder}/tasks")
+
+
+def bin_list_with_stows(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The saved bin list with latest stow times."""
+    from stocktake.plans.run import bin_list_with_stows as bin_list
+    return bin_list(_tables(spark, tables_dir), SETTINGS.site)
+
+
+def inventory_transaction_dedup(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Stock movements with repeated deliveries removed, written out."""
+    deduped = mv.dedup_transactions(_tables(spark, tables_dir).inventory_transactions)
+    return _written(spark, deduped, job_dir(spark, "inventory_transactions_dedup"))
+
+
+def container_transaction_dedup(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Bin moves with repeated deliveries removed, written out."""
+    deduped = mv.dedup_transactions(_tables(spark, tables_dir).container_transactions)
+    return _written(spark, deduped, job_dir(spark, "container_transactions_dedup"))
+
+
+def report_upsert(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """A report saved at 2026-04-01 00:00 UTC, merged with everything recorded since."""
+    from datetime import datetime, timezone
+
+    from stocktake.plans.upsert import save_report, upsert_report
+    t = _tables(spark, tables_dir)
+    path = job_dir(spark, "saved_report")
+    save_report(spark, t, SETTINGS, datetime(2026, 4, 1, tzinfo=timezone.utc), path)
+    latest = (t.inventory_transactions.select("record_time")
+              .unionByName(t.container_transactions.select("record_time"))
+              .agg(F.max("record_time")).first()[0])
+    return upsert_report(spark, t, SETTINGS, path, latest)
