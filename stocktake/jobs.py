@@ -455,6 +455,8 @@ def report_csv_export(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def _plan_and_publish(spark: SparkSession, report: DataFrame, t: WarehouseTables, folder: str) -> DataFrame:
     from stocktake.sinks.files import write_task_list
+    # The report feeds both the shortfall check and the plan: compute it once.
+    report = report.checkpoint()
     tk.warn_on_shortfall(_eligible_from(report, t), PLAN.n_bins)
     tasks = _written(spark, tk.next_audit_tasks(report, t.audit_groups, PLAN), f"{folder}/tasks")
     write_task_list(tasks, f"{folder}/next_tasks.csv")

@@ -28,11 +28,18 @@ def job_dir(spark: SparkSession, job: str) -> str:
     return f"{shared_dir(spark)}/stocktake/{job}/{uuid.uuid4().hex}"
 
 
+_SMALL_PLANS: dict[tuple[int, int], bool] = {}
+
+
 def bounded_broadcast(df: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT) -> DataFrame:
     """Mark ``df`` for broadcast only if it has at most ``max_rows`` rows.
 
     Lookup tables (bin types, audit groups) are small by nature but are
-    still counted first; a larger one is joined by shuffle instead.
+    still counted first; a larger one is joined by shuffle instead. The
+    answer is remembered per query plan, so a lookup used by many queries
+    of one session is counted once.
     """
-    rows = df.limit(max_rows + 1).count()
-    return F.broadcast(df) if rows <= max_rows else df
+    key = (df.semanticHash(), max_rows)
+    if key not in _SMALL_PLANS:
+        _SMALL_PLANS[key] = df.limit(max_rows + 1).count() <= max_rows
+    return F.broadcast(df) if _SMALL_PLANS[key] else df

@@ -32,7 +32,9 @@ class WarehouseTables:
             return self.frames[name]
         if self.root is None:
             raise KeyError(f"table {name!r} was not given")
-        return self.spark.read.parquet(f"{self.root}/{name}.parquet")
+        # Resolving a Parquet schema lists files; do it once per table.
+        self.frames[name] = self.spark.read.parquet(f"{self.root}/{name}.parquet")
+        return self.frames[name]
 
     def replace(self, **frames: DataFrame) -> "WarehouseTables":
         """A copy in which the named tables are the given DataFrames."""
