@@ -558,3 +558,33 @@ def report_upsert(spark: SparkSession, tables_dir: str) -> DataFrame:
               .unionByName(t.container_transactions.select("record_time"))
               .agg(F.max("record_time")).first()[0])
     return upsert_report(spark, t, SETTINGS, path, latest)
+
+
+# --- learned miscount risk ------------------------------------------------------
+
+def _risk_settings():
+    from datetime import datetime, timezone
+
+    from stocktake.plans.risk import RiskSettings
+    return RiskSettings(site=SETTINGS.site, zone=SETTINGS.zone,
+                        train_before=datetime(2026, 4, 1, tzinfo=timezone.utc), score_at=AS_OF)
+
+
+def discrepancy_risk_model(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Miscount risk of every SKU bin from a model trained on past audits."""
+    from stocktake.plans.risk import score_bins, train_risk_model
+    t = _tables(spark, tables_dir)
+    folder = job_dir(spark, "risk_model")
+    model, auc = train_risk_model(t, _risk_settings(), f"{folder}/model")
+    spark.range(1).select(F.lit(auc).alias("area_under_roc")).write.mode("overwrite").json(f"{folder}/evaluation")
+    return _written(spark, score_bins(model, t, _risk_settings()), f"{folder}/scores")
+
+
+def risk_ranked_selection(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Next bins of the group by a blend of miscount risk and idle time."""
+    from stocktake.plans.risk import risk_ranked_selection as select, score_bins, train_risk_model
+    t = _tables(spark, tables_dir)
+    folder = job_dir(spark, "risk_selection")
+    model, _ = train_risk_model(t, _risk_settings(), f"{folder}/model")
+    scores = _written(spark, score_bins(model, t, _risk_settings()), f"{folder}/scores")
+    return select(scores, _eligible(t), AS_OF, 0.5, PLAN.n_bins)

@@ -29,6 +29,12 @@ def stock_movements(inventory_txns: DataFrame) -> DataFrame:
             .select("txn_id", "type", "source", "destination", "insert_time"))
 
 
+def stock_movements_with_items(inventory_txns: DataFrame) -> DataFrame:
+    """Counted movements with their item code and quantity."""
+    return (inventory_txns.where(F.col("type").isin(*STOCK_MOVEMENT_TYPES))
+            .select("txn_id", "type", "source", "destination", "item_code", "quantity", "insert_time"))
+
+
 def bin_touches(movements: DataFrame) -> DataFrame:
     """One row per non-null source and destination of each movement.
 
