@@ -20,15 +20,19 @@ def with_ordinal(df: DataFrame, order: list[Column], name: str,
     ``order`` must be a total order (end with a unique key) so that the
     numbers are reproducible when a task is retried. A group that holds a
     large share of the rows is spread over many range partitions instead of
-    one window task. Both uses of the range-partitioned rows read the same
-    shuffle output, which Spark reuses within the query.
+    one window task. The range-partitioned rows are checkpointed to the
+    session's checkpoint folder, which also makes a retried task see the
+    same numbers.
     """
     group = group or []
     keys = [F.col(g).asc() for g in group] + list(order)
     ranged = (df.repartitionByRange(partitions, *keys) if partitions
               else df.repartitionByRange(*keys)).sortWithinPartitions(*keys)
+    # Materialise the numbered rows once: the counts below and the rows
+    # themselves must come from the same range partitioning, and Spark would
+    # otherwise sample the range bounds again for the (column-pruned) counts.
     tagged = (ranged.withColumn("_part", F.spark_partition_id())
-              .withColumn("_rowid", F.monotonically_increasing_id()))
+              .withColumn("_rowid", F.monotonically_increasing_id())).checkpoint()
     spans = tagged.groupBy(*group, "_part").agg(
         F.count(F.lit(1)).alias("_n"), F.min("_rowid").alias("_first"))
     before = Window.partitionBy(*group).orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
