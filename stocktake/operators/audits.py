@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from stocktake.config import ONGOING_STATUSES
 from stocktake.functions import local_date, parse_instant, parse_number
+from stocktake.operators.ordinal import with_ordinal
 
 
 def campaign_audits(audits: DataFrame, campaign_start: datetime | None) -> DataFrame:
@@ -62,9 +63,13 @@ def _visit_order():
 
 
 def ranked_audit_visits(visits: DataFrame) -> DataFrame:
-    """Numbers each bin's visits 1, 2, ... by time (nulls last), then audit name."""
-    order = Window.partitionBy("bin").orderBy(*_visit_order())
-    return visits.withColumn("cycle", F.row_number().over(order))
+    """Numbers each bin's visits 1, 2, ... by time (nulls last), then audit name.
+
+    Uses the range-partitioned ordinal, so a bin with a very large number of
+    visits is numbered by many tasks rather than one window task.
+    """
+    ranked = with_ordinal(visits, list(_visit_order()), "cycle", group=["bin"])
+    return ranked.withColumn("cycle", F.col("cycle").cast("int"))
 
 
 def cycle_columns(visits: DataFrame, zone: str) -> DataFrame:

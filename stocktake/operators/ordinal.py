@@ -43,4 +43,4 @@ def with_ordinal(df: DataFrame, order: list[Column], name: str,
         offsets = F.broadcast(offsets)
     numbered = tagged.join(offsets, [*group, "_part"])
     ordinal = F.col("_offset") + (F.col("_rowid") - F.col("_first")) + 1
-    return numbered.withColumn(name, ordinal.cast("long")).drop("_part", "_rowid", "_offset", "_first")
+    return numbered.select(*df.columns, ordinal.cast("long").alias(name))

@@ -139,3 +139,47 @@ RANKED_AUDIT_VISITS_SQL = f"WITH {CAMPAIGN_CTE} SELECT audit_name, bin, audit_ti
 CYCLE_COLUMNS_SQL = f"WITH {CAMPAIGN_CTE} SELECT * FROM cycles"
 
 PER_BIN_REPORT_SQL = f"WITH {ALL_CTES} SELECT * FROM report"
+
+EMPTY_BINS_SQL = (f"WITH {ALL_CTES} SELECT bin, bin_type, slot_count, last_movement_date FROM report "
+                  "WHERE line_count = 0")
+
+SITE_CAPACITY_SUMMARY_SQL = f"""WITH {ALL_CTES}
+SELECT bin_type, count(*) AS bins, CAST(sum(slot_count) AS BIGINT) AS slots,
+       count(*) FILTER (WHERE line_count = 0) AS empty_bins, CAST(sum(line_count) AS BIGINT) AS lines,
+       CAST(sum(total_pieces) AS BIGINT) AS pieces
+FROM report GROUP BY bin_type"""
+
+CYCLE_GAPS_SQL = f"""WITH {CAMPAIGN_CTE}
+SELECT bin, cycle1_date, cycle2_date, CAST(cycle2_date - cycle1_date AS INTEGER) AS gap_days
+FROM cycles WHERE cycle1_date IS NOT NULL AND cycle2_date IS NOT NULL"""
+
+AUDIT_COVERAGE_DAILY_SQL = f"""WITH {CAMPAIGN_CTE}
+SELECT {local_date('audit_time')} AS visit_date, count(*) AS visits, count(DISTINCT bin) AS bins,
+       count(DISTINCT audit_name) AS audits
+FROM visits WHERE audit_time IS NOT NULL GROUP BY 1"""
+
+COUNTED_AUDITS_SQL = f"WITH {CAMPAIGN_CTE} SELECT id, name, status FROM counted"
+
+ONGOING_AUDIT_GUARD_SQL = """SELECT id, name, status FROM audits WHERE status IN ('RECEIVED', 'AUDITING1',
+  'ALLOCATED1', 'EXCEPTION1', 'AUDITING2', 'ALLOCATED2', 'EXCEPTION2', 'COMPLETED2', 'AUDITING3',
+  'ALLOCATED3', 'EXCEPTION3', 'COMPLETED3')"""
+
+MOVEMENT_HOT_BINS_SQL = f"""WITH moves AS (
+  SELECT DISTINCT ON (txn_id) * FROM inventory_transactions WHERE type IN ({MOVE_TYPES})),
+touches AS (
+  SELECT source AS bin FROM moves WHERE source IS NOT NULL
+  UNION ALL SELECT destination FROM moves WHERE destination IS NOT NULL),
+counted AS (SELECT bin, count(*) AS touches FROM touches GROUP BY bin)
+SELECT bin, touches, CAST(rank AS INTEGER) AS rank FROM (
+  SELECT *, row_number() OVER (ORDER BY touches DESC, bin) AS rank FROM counted) WHERE rank <= 20"""
+
+LATE_TRANSACTION_REPORT_SQL = f"""WITH t AS (
+  SELECT 'inventory_transactions' AS table_name, record_time, insert_time
+  FROM (SELECT DISTINCT ON (txn_id) * FROM inventory_transactions)
+  UNION ALL
+  SELECT 'container_transactions', record_time, insert_time
+  FROM (SELECT DISTINCT ON (txn_id) * FROM container_transactions))
+SELECT table_name, {local_date('record_time')} AS record_date, count(*) AS rows,
+       count(*) FILTER (WHERE epoch_us(record_time) - epoch_us(insert_time) > 86400000000) AS late_rows,
+       CAST(floor(max(epoch_us(record_time) - epoch_us(insert_time)) / 1000000) AS BIGINT) AS max_delay_seconds
+FROM t GROUP BY 1, 2"""

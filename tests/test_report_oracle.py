@@ -18,6 +18,14 @@ CASES = [
     (jobs.ranked_audit_visits, sql.RANKED_AUDIT_VISITS_SQL),
     (jobs.cycle_columns, sql.CYCLE_COLUMNS_SQL),
     (jobs.per_bin_report, sql.PER_BIN_REPORT_SQL),
+    (jobs.empty_bins, sql.EMPTY_BINS_SQL),
+    (jobs.site_capacity_summary, sql.SITE_CAPACITY_SUMMARY_SQL),
+    (jobs.cycle_gaps, sql.CYCLE_GAPS_SQL),
+    (jobs.audit_coverage_daily, sql.AUDIT_COVERAGE_DAILY_SQL),
+    (jobs.counted_audits, sql.COUNTED_AUDITS_SQL),
+    (jobs.ongoing_audit_guard, sql.ONGOING_AUDIT_GUARD_SQL),
+    (jobs.movement_hot_bins, sql.MOVEMENT_HOT_BINS_SQL),
+    (jobs.late_transaction_report, sql.LATE_TRANSACTION_REPORT_SQL),
 ]
 
 
