@@ -21,7 +21,7 @@ from tests.golden import golden_tables
 
 
 def test_report_csv_round_trip_keeps_text_exactly(spark, tmp_path):
-    report = rp.per_bin_report(golden_tables(spark), AuditSettings(site="RR ASRS 001"))
+    report = rp.per_bin_report(golden_tables(spark), AuditSettings(site="WH ASRS 001"))
     odd = spark.createDataFrame(
         [(" lead", "　full width　", 1, 0, 0, None, None, 'quo"te, comma', None, "")],
         report.schema)
@@ -88,12 +88,12 @@ def test_first_snapshot_writes_baseline_once(spark, tmp_path):
     t = golden_tables(spark)
     empty_listing = t.baseline_snapshots.where("false")
     run_at = datetime(2024, 5, 1, tzinfo=timezone.utc)
-    saved = inventory_snapshot(spark, t.inventory, empty_listing, "RR ASRS 001", run_at, "+09:00", str(tmp_path))
+    saved = inventory_snapshot(spark, t.inventory, empty_listing, "WH ASRS 001", run_at, "+09:00", str(tmp_path))
     assert {r["status"] for r in saved.collect()} == {"Initial"}
     assert (tmp_path / "asrs_initial_inventory_20240501_090000.csv").exists()
     with pytest.raises(Exception):
-        inventory_snapshot(spark, t.inventory, empty_listing, "RR ASRS 001", run_at, "+09:00", str(tmp_path))
-    again = inventory_snapshot(spark, t.inventory, t.baseline_snapshots, "RR ASRS 001", run_at, "+09:00",
+        inventory_snapshot(spark, t.inventory, empty_listing, "WH ASRS 001", run_at, "+09:00", str(tmp_path))
+    again = inventory_snapshot(spark, t.inventory, t.baseline_snapshots, "WH ASRS 001", run_at, "+09:00",
                                str(tmp_path))
     assert {r["status"] for r in again.collect()} == {None}
 
