@@ -5,8 +5,9 @@ from __future__ import annotations
 import os
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from stocktake.llm import bpe, chat, exact_dedup, packing, url_filter, warc
+from stocktake.llm import bpe, chat, exact_dedup, packing, top_k, toxicity, url_filter, warc
 
 #: Web addresses to judge by: host, path and verdict.
 URL_RULES = [
@@ -16,6 +17,9 @@ URL_RULES = [
     ("org", "/fr/", "allow"),
 ]
 
+#: Labels that the toxicity chain learns, in this order.
+CATEGORIES = ["quality", "toxic"]
+
 
 def _table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{tables_dir}/{name}.parquet")
@@ -55,3 +59,19 @@ def archive_pages(spark: SparkSession, tables_dir: str) -> DataFrame:
 def format_conversations(spark: SparkSession, tables_dir: str) -> DataFrame:
     """All conversations as prefix trees, read back conversation by conversation."""
     return chat.read_conversations(chat.format_conversations(_table(spark, tables_dir, "conversations")))
+
+
+def nearest_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The ten nearest other vectors of every hundredth vector."""
+    return top_k.top_k(_table(spark, tables_dir, "embeddings"), F.col("vec_id") % 100 == 0)
+
+
+def toxicity_chain(spark: SparkSession, docs: DataFrame, tables_dir: str) -> toxicity.ToxicityChain:
+    """The classifiers trained on the labelled ones of ``docs``."""
+    return toxicity.train_chain(docs, _table(spark, tables_dir, "labels"), CATEGORIES)
+
+
+def toxic_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The toxicity of all documents."""
+    docs = _table(spark, tables_dir, "documents")
+    return toxicity.toxic_documents(docs, toxicity_chain(spark, docs, tables_dir))
