@@ -2,7 +2,12 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 import numpy as np
+import pyarrow as pa
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 PROBES = 8
 
@@ -35,3 +40,23 @@ class BlockedBloom:
         """Which hashes may have been added."""
         block, bits = self._place(hashes)
         return ((self.words[block] & bits) == bits).all(axis=1)
+
+    @classmethod
+    def of_column(cls, keys: DataFrame, words: int = 1 << 20) -> BlockedBloom:
+        """The filter of a distributed column of longs, of a fixed number of 64-bit words.
+
+        Only the filter reaches the driver, never the keys. More keys than fit
+        make it let more false hits through.
+        """
+        bloom = cls(np.empty(0, np.int64))
+        bloom.words = np.zeros((words // PROBES, PROBES), np.uint64)
+
+        def place(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for batch in batches:
+                block, bits = bloom._place(batch.column(0).to_numpy())
+                at = block[:, None] * PROBES + np.arange(PROBES)
+                yield pa.RecordBatch.from_arrays([pa.array(at.ravel()), pa.array(bits.ravel().view(np.int64))], ["at", "bits"])
+
+        found = keys.mapInArrow(place, "at long, bits long").groupBy("at").agg(F.bit_or("bits").alias("bits")).toArrow()
+        bloom.words.ravel()[found["at"].to_numpy()] = found["bits"].to_numpy().view(np.uint64)
+        return bloom

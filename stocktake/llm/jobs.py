@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from stocktake.llm import bpe, chat, exact_dedup, packing, top_k, toxicity, url_filter, warc
+from stocktake.llm import bpe, chat, exact_dedup, near_dedup, packing, top_k, toxicity, url_filter, warc
 
 #: Web addresses to judge by: host, path and verdict.
 URL_RULES = [
@@ -75,3 +75,8 @@ def toxic_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The toxicity of all documents."""
     docs = _table(spark, tables_dir, "documents")
     return toxicity.toxic_documents(docs, toxicity_chain(spark, docs, tables_dir))
+
+
+def near_duplicates(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The near-duplicate group of every document."""
+    return near_dedup.near_duplicates(_table(spark, tables_dir, "documents"))
