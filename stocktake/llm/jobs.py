@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from stocktake.llm import bpe, chat, exact_dedup, near_dedup, packing, top_k, toxicity, url_filter, warc
+from stocktake.llm import bpe, exact_dedup, near_dedup, packing, suffix_dedup, top_k, toxicity, url_filter, warc
 
 #: Web addresses to judge by: host, path and verdict.
 URL_RULES = [
@@ -56,11 +56,6 @@ def archive_pages(spark: SparkSession, tables_dir: str) -> DataFrame:
     return warc.archive_pages(_table(spark, tables_dir, "pages"))
 
 
-def format_conversations(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """All conversations as prefix trees, read back conversation by conversation."""
-    return chat.read_conversations(chat.format_conversations(_table(spark, tables_dir, "conversations")))
-
-
 def nearest_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The ten nearest other vectors of every hundredth vector."""
     return top_k.top_k(_table(spark, tables_dir, "embeddings"), F.col("vec_id") % 100 == 0)
@@ -80,3 +75,8 @@ def toxic_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
 def near_duplicates(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The near-duplicate group of every document."""
     return near_dedup.near_duplicates(_table(spark, tables_dir, "documents"))
+
+
+def repeated_passages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The passages of every document that repeat an earlier one."""
+    return suffix_dedup.repeated_passages(_table(spark, tables_dir, "documents"))

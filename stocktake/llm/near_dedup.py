@@ -1,15 +1,15 @@
 """Near duplicates: documents whose sets of word n-grams have a high Jaccard similarity.
 
-The domain of n-grams is divided into parts. Two sets that are similar enough
-differ in few n-grams, so they agree exactly on all parts but a few, and among
-each set's strongest parts there is one on which both agree. Hashes of those
-parts are the signatures: similar sets always share one. Candidates that share
-a signature are compared exactly.
-
-For a similarity of p/q, sets A and B differ in at most |A| (q - p) / p
-n-grams. Each spoils one part at most, so that many parts and one more are
-enough. Strength depends on a part's content alone: parts with n-grams that
-are not frequent in the corpus come first, then larger ones.
+The domain of n-grams is divided into parts. Sets that are similar enough
+differ in few parts, so among each set's strongest parts there is one on which
+both agree: their shared signature. Parts are as fine as they can be, one
+n-gram each, because coarser ones are also spoilt by n-grams that only the
+other set has. Parts that few documents hold are the strongest.
+
+Of a set A with a similarity of at least 3/4 to a set B, at most a quarter is
+not in B, so a quarter of A's parts and one more are enough signatures. How
+strong the shared part is also bounds the intersection, which tells most
+unlike sets apart by size alone. The other candidates are compared exactly.
 """
 
 from __future__ import annotations
@@ -29,12 +29,10 @@ from stocktake.session import saved
 WORDS = 5
 #: Two documents are linked from this similarity on, as a fraction.
 SIMILAR = (3, 4)
-#: Sets are compared within bands of sizes that grow by this factor.
-BAND = 4
 #: Texts hashed at a time, in bytes.
 CHUNK_BYTES = 4_000_000
 #: An n-gram is looked at as frequent if this many texts of a chunk hold it.
-FREQUENT = 6
+FREQUENT = 3
 #: Frequent n-grams, the most frequent ones, that workers are told of.
 FREQUENT_KEPT = 1_000_000
 #: Counters in the sketch by which most unlike candidates are told apart.
@@ -119,45 +117,30 @@ def _ranges(first: np.ndarray, count: np.ndarray) -> np.ndarray:
     return np.repeat(first - np.cumsum(count) + count, count) + np.arange(count.sum())
 
 
-def signatures(grams: np.ndarray, bounds: np.ndarray, frequent: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Signatures of all sets and the set of each; ``frequent`` marks n-grams of many documents."""
+def signatures(grams: np.ndarray, bounds: np.ndarray, frequent: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Signatures of all sets, the set of each, and how many stronger ones it has."""
     few, many = SIMILAR
     sizes = np.diff(bounds)
-    band = lambda size: np.floor(np.log(np.maximum(size, 1)) / np.log(BAND) + 1e-9).astype(np.int64)
-    lowest, highest = band(-(-sizes * few // many)), band(sizes * many // few)
-    hashes, owners = [], []
-    with np.errstate(over="ignore"):
-        contents = mix(grams ^ _FACTOR)
-        for upper in (False, True):
-            # A set near the edge of a band meets those beyond it in the next one too.
-            used = np.flatnonzero((sizes > 0) & ((highest > lowest) | (not upper)))
-            level, n = (highest if upper else lowest)[used], sizes[used]
-            at = _ranges(bounds[:-1][used], n)
-            if not len(at):
-                continue
-            parts = BAND ** (level + 1) // 2 + 2
-            owner = np.repeat(np.arange(len(used)), n)
-            part = ((grams[at] >> np.uint64(32)) * parts.astype(np.uint64)[owner]) >> np.uint64(32)
-            first = np.flatnonzero(np.concatenate([[True], (part[1:] != part[:-1]) | (owner[1:] != owner[:-1])]))
-            owner = owner[first]
-            sums = mix(np.add.reduceat(contents[at], first) + part[first] * _FACTOR + level.astype(np.uint64)[owner])
-            size = np.diff(np.append(first, len(at)))
-            rare = np.add.reduceat((~frequent[at]).astype(np.int64), first)
-            weakness = 63 - np.minimum(rare, 7) * 8 - np.minimum(size, 7)
-            key = (owner << 38 | weakness << 32) | (sums >> np.uint64(32)).astype(np.int64)
-            order = np.argsort(key)
-            owner = owner[order]
-            wanted = n * (many - few) // few + 1
-            held = np.bincount(owner, minlength=len(used))
-            begin = np.cumsum(held) - held
-            best = np.arange(len(owner)) - begin[owner] < wanted[owner]
-            hashes.append(sums[order][best])
-            owners.append(used[owner[best]])
-            # With too few parts that hold anything, two sets may agree on empty parts only.
-            sparse = held < wanted
-            hashes.append(mix(level[sparse].astype(np.uint64)))
-            owners.append(used[sparse])
-    return np.concatenate([grams[:0], *hashes]), np.concatenate([bounds[:0], *owners])
+    owner = np.repeat(np.arange(len(sizes)), sizes)
+    strength = mix(grams ^ _FACTOR) >> np.uint64(1) | frequent.astype(np.uint64) << np.uint64(63)
+    order = np.concatenate([np.empty(0, np.int64), *(a + np.argsort(strength[a:b]) for a, b in zip(bounds, bounds[1:]))])
+    place = np.arange(len(grams)) - np.repeat(bounds[:-1], sizes)
+    wanted = place <= (sizes * (many - few) // many)[owner]
+    return grams[order[wanted]], owner[wanted], place[wanted]
+
+
+def possible(group: np.ndarray, size: np.ndarray, place: np.ndarray) -> np.ndarray:
+    """Which members of signature groups may be similar to another one of their group.
+
+    If the shared signature is the strongest common n-gram, those before it
+    are not common, so the intersection is at most ``size - place``.
+    """
+    few, many = SIMILAR
+    low = -(-size * few // many)
+    high = np.minimum(((few + many) * (size - place)) // few - size, size * many // few)
+    at = np.sort(group << 32 | size)
+    partners = np.searchsorted(at, group << 32 | np.maximum(high, 0), "right") - np.searchsorted(at, group << 32 | low)
+    return partners > ((size >= low) & (size <= high))
 
 
 def _chunks(batches: Iterator[pa.RecordBatch], column: int) -> Iterator[tuple[pa.RecordBatch, np.ndarray, np.ndarray]]:
@@ -184,7 +167,7 @@ def frequent_shingles(docs: DataFrame, text_col: str) -> np.ndarray:
 
 
 def candidate_groups(docs: DataFrame, text_col: str, frequent: np.ndarray) -> DataFrame:
-    """Distinct groups of set keys that share a signature, as ascending arrays ``members``.
+    """Distinct groups of set keys that share a signature, as arrays ``members``.
 
     Signatures travel packed, many to a row, so the shuffle moves little more
     than eight bytes and an index for each.
@@ -198,28 +181,40 @@ def candidate_groups(docs: DataFrame, text_col: str, frequent: np.ndarray) -> Da
             sizes = np.diff(bounds)[first]
             grams, bounds = grams[_ranges(bounds[first], sizes)], np.append(0, np.cumsum(sizes))
             common = frequent[np.minimum(np.searchsorted(frequent, grams), len(frequent) - 1)] == grams if len(frequent) else np.zeros(len(grams), bool)
-            hashes, owner = signatures(grams, bounds, common)
+            hashes, owner, place = signatures(grams, bounds, common)
             bucket = (hashes % np.uint64(buckets)).astype(np.int64)
             order = np.argsort(bucket)
             cuts = np.searchsorted(bucket[order], np.arange(buckets + 1)).tolist()
-            hashes, owner = hashes[order], owner[order].astype(np.uint32)
+            hashes, owner, place = hashes[order], owner[order], place[order].astype(np.uint32)
             rows = []
             for i, (a, b) in enumerate(zip(cuts, cuts[1:])):
                 if a < b:
-                    own, place = np.unique(owner[a:b], return_inverse=True)
-                    rows.append((i, hashes[a:b].tobytes(), place.astype(np.uint32).tobytes(), keys[own].tobytes()))
+                    own, set_at = np.unique(owner[a:b], return_inverse=True)
+                    rows.append((i, hashes[a:b].tobytes(), place[a:b].tobytes(), set_at.astype(np.uint32).tobytes(),
+                                 keys[own].tobytes(), sizes[own].tobytes()))
             yield pa.RecordBatch.from_arrays(
-                [pa.array(c, k) for c, k in zip(zip(*rows), (pa.int32(), *[pa.binary()] * 3))] if rows else
-                [pa.array([], k) for k in (pa.int32(), *[pa.binary()] * 3)], ["bucket", "hashes", "place", "keys"])
+                [pa.array([row[c] for row in rows], pa.binary() if c else pa.int32()) for c in range(6)],
+                ["bucket", "hashes", "place", "set_at", "keys", "sizes"])
 
     def gather(table: pa.Table) -> pa.Table:
-        read = lambda value, kind: np.frombuffer(value.as_py(), kind)
-        hashes = np.concatenate([read(x, np.uint64) for x in table["hashes"]])
-        keys = np.concatenate([read(k, np.int64)[read(p, np.uint32)] for k, p in zip(table["keys"], table["place"])])
+        def read(name: str, kind: type) -> list[np.ndarray]:
+            return [np.frombuffer(value.as_py(), kind) for value in table[name]]
+
+        at = read("set_at", np.uint32)
+        hashes, place = np.concatenate(read("hashes", np.uint64)), np.concatenate(read("place", np.uint32)).astype(np.int64)
+        keys, size = (np.concatenate([of[i] for of, i in zip(read(name, np.int64), at)]) for name in ("keys", "sizes"))
         order = np.lexsort((keys, hashes))
-        hashes, keys = hashes[order], keys[order]
+        hashes, keys, size, place = hashes[order], keys[order], size[order], place[order]
         new = np.append(True, (hashes[1:] != hashes[:-1]) | (keys[1:] != keys[:-1]))
-        hashes, keys = hashes[new], keys[new]
+        hashes, keys, size, place = hashes[new], keys[new], size[new], place[new]
+        group = np.cumsum(np.append(False, hashes[1:] != hashes[:-1]))
+        likely = possible(group, size, place)
+        # The first member is compared with all others: take the one with the fewest rare n-grams.
+        order = np.flatnonzero(likely)
+        order = order[np.lexsort((keys[order], place[order], hashes[order]))]
+        hashes, keys = hashes[order], keys[order]
+        if not len(keys):
+            return pa.table([pa.array([], pa.list_(pa.int64()))], ["members"])
         first = np.flatnonzero(np.append(True, hashes[1:] != hashes[:-1]))
         size = np.diff(np.append(first, len(hashes)))
         with np.errstate(over="ignore"):
@@ -229,7 +224,7 @@ def candidate_groups(docs: DataFrame, text_col: str, frequent: np.ndarray) -> Da
         found = pa.ListArray.from_arrays(np.append(0, np.cumsum(size[shared])).astype(np.int32), keys[_ranges(first[shared], size[shared])])
         return pa.table([found], ["members"])
 
-    return (docs.select(text_col).mapInArrow(sign, "bucket int, hashes binary, place binary, keys binary")
+    return (docs.select(text_col).mapInArrow(sign, "bucket int, hashes binary, place binary, set_at binary, keys binary, sizes binary")
             .groupBy("bucket").applyInArrow(gather, "members array<long>").distinct())
 
 
@@ -328,7 +323,8 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     first, stop = 0, 1
     pending = groups
     while not pending.isEmpty():
-        pairs = pending.select(F.explode(_pairs(F.col("members"), first, stop)).alias("p")).select("p.a", "p.b").distinct()
+        pairs = pending.select(F.explode(_pairs(F.col("members"), first, stop)).alias("p")).select(
+            F.least("p.a", "p.b").alias("a"), F.greatest("p.a", "p.b").alias("b")).distinct()
         if classes is not None:
             for side in "ab":
                 pairs = pairs.join(classes.select(F.col("node").alias(side), F.col("component").alias(f"in_{side}")), side, "left")
