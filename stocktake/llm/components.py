@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from stocktake.session import saved
+from stocktake.llm.store import Workspace
 
 
 def _stars(links: DataFrame, large: bool) -> DataFrame:
@@ -21,19 +21,19 @@ def _stars(links: DataFrame, large: bool) -> DataFrame:
     return moved.filter("a <> b").distinct()
 
 
-def components(links: DataFrame) -> DataFrame:
+def components(links: DataFrame, work: Workspace) -> DataFrame:
     """``(node, component)`` for every node of ``links`` (a, b), named by its smallest node.
 
     Alternates two kinds of star contraction until nothing moves, which takes
-    a number of passes that grows with the logarithm of the longest chain.
+    a number of passes that grows with the logarithm of the longest chain. The result lies in ``work``.
     """
-    links = saved(links.select("a", "b").filter("a <> b").distinct(), "components")
+    links = work.save(links.select("a", "b").filter("a <> b").distinct())
     before = None
     while True:
         state = tuple(links.agg(F.count(F.lit(1)), F.sum(F.xxhash64("a", "b").cast("decimal(38,0)"))).first())
         if state == before:
             break
         before = state
-        links = saved(_stars(_stars(links, large=True), large=False), "components")
+        links = work.save(_stars(_stars(links, large=True), large=False))
     return links.select(F.col("a").alias("node"), F.col("b").alias("component")).union(
         links.select(F.col("b").alias("node"), F.col("b").alias("component"))).distinct()

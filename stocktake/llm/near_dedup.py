@@ -24,6 +24,7 @@ from pyspark.sql import functions as F
 from stocktake.llm.bloom import BlockedBloom
 from stocktake.llm.components import components
 from stocktake.llm.exact_dedup import LOWER
+from stocktake.llm.store import Workspace
 from stocktake.session import saved
 
 WORDS = 5
@@ -269,11 +270,20 @@ def similar(a: bytes, b: bytes) -> bool:
     return many * common >= few * (len(left) + len(right) - common)
 
 
-def verified(pairs: DataFrame, sets: DataFrame) -> DataFrame:
+def verified(pairs: DataFrame, sets: DataFrame, work: Workspace) -> DataFrame:
     """The pairs (a, b) of set keys that are similar, compared exactly."""
     def with_sets(pairs: DataFrame, *columns: str) -> DataFrame:
+        # Only sets that some pair names need to move.
+        named = BlockedBloom.of_column(pairs.select(F.explode(F.array("a", "b"))).distinct(), words=1 << 18)
+
+        def needed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for batch in batches:
+                yield batch.filter(pa.array(named.test(batch.column(0).to_numpy())))
+
+        few_sets = sets.select("key", *columns)
+        few_sets = few_sets.mapInArrow(needed, few_sets.schema)
         for side in "ab":
-            pairs = pairs.join(sets.select(F.col("key").alias(side), *(F.col(c).alias(f"{c}_{side}") for c in columns)), side)
+            pairs = pairs.join(few_sets.select(F.col("key").alias(side), *(F.col(c).alias(f"{c}_{side}") for c in columns)), side)
         return pairs.select("a", "b", *(f"{c}_{side}" for c in columns for side in "ab"))
 
     def by_sketch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -289,7 +299,7 @@ def verified(pairs: DataFrame, sets: DataFrame) -> DataFrame:
     few, many = SIMILAR
     sized = with_sets(pairs, "n", "sketch").filter(
         many * F.least("n_a", "n_b") >= few * F.greatest("n_a", "n_b"))
-    likely = sized.mapInArrow(by_sketch, "a long, b long")
+    likely = work.save(sized.mapInArrow(by_sketch, "a long, b long"))
     return with_sets(likely, "grams").mapInArrow(by_grams, "a long, b long")
 
 
@@ -314,11 +324,12 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     members compared with the rest each time, and pairs that are connected by
     then are skipped. So a large group of copies costs one comparison each.
     """
+    work = Workspace(docs.sparkSession, "near-dedup")
     groups = candidate_groups(docs, text_col, frequent_shingles(docs, text_col))
-    groups = saved(groups.withColumn("group", F.monotonically_increasing_id()), "near-groups")
-    described = saved(document_sets(docs, id_col, text_col, BlockedBloom.of_column(
-        groups.select(F.explode("members")).distinct())), "near-sets")
-    sets = saved(described.filter("grams is not null").drop("id").dropDuplicates(["key"]), "near-grams")
+    groups = work.save(groups.withColumn("group", F.monotonically_increasing_id()))
+    described = work.save(document_sets(docs, id_col, text_col, BlockedBloom.of_column(
+        groups.select(F.explode("members")).distinct())))
+    sets = work.save(described.filter("grams is not null").drop("id").dropDuplicates(["key"]))
     links = classes = None
     first, stop = 0, 1
     pending = groups
@@ -329,21 +340,23 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
             for side in "ab":
                 pairs = pairs.join(classes.select(F.col("node").alias(side), F.col("component").alias(f"in_{side}")), side, "left")
             pairs = pairs.filter(F.coalesce("in_a", "a") != F.coalesce("in_b", "b")).select("a", "b")
-        found = saved(verified(pairs, sets), "near-links")
+        found = work.save(verified(work.save(pairs), sets, work))
         links = found if links is None else links.union(found)
-        classes = components(links)
+        classes = components(links, work)
         first, stop = stop, 4 * stop
         pending = groups.filter(F.size("members") > first + 1)
         member = F.explode("members").alias("node")
         apart = (pending.select("group", member).join(classes, "node", "left").groupBy("group")
                  .agg(F.min(F.coalesce("component", "node")).alias("low"), F.max(F.coalesce("component", "node")).alias("high"))
                  .filter("low < high"))
-        pending = saved(pending.join(apart.select("group"), "group", "left_semi"), "near-groups")
+        pending = work.save(pending.join(apart.select("group"), "group", "left_semi"))
     if classes is None:
         classes = described.select(F.col("key").alias("node"), F.col("key").alias("component")).limit(0)
     joined = described.select("id", "key", "n").join(classes, F.col("key") == F.col("node"), "left").select(
         "id", "n", F.coalesce("component", "key").alias("class"))
     linked = joined.filter("n > 0")
     least = linked.groupBy("class").agg(F.min("id").alias("component_id"))
-    return (linked.join(least, "class").select(F.col("id").alias(id_col), F.col("n").alias("n_shingles"), "component_id")
-            .union(joined.filter("n = 0").select("id", "n", "id")))
+    result = saved(linked.join(least, "class").select(F.col("id").alias(id_col), F.col("n").alias("n_shingles"), "component_id")
+                   .union(joined.filter("n = 0").select("id", "n", "id")), "near-duplicates")
+    work.remove()
+    return result

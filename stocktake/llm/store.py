@@ -5,6 +5,9 @@ from __future__ import annotations
 import re
 
 from pyarrow import fs
+from pyspark.sql import DataFrame, SparkSession
+
+from stocktake.session import job_dir
 
 
 def file_system(address: str) -> tuple[fs.FileSystem, str]:
@@ -18,3 +21,24 @@ def read_bytes(address: str) -> bytes:
     system, path = file_system(address)
     with system.open_input_file(path) as source:
         return source.read()
+
+
+class Workspace:
+    """Intermediate tables of one run in the shared folder, removed together when it is done."""
+
+    def __init__(self, spark: SparkSession, job: str) -> None:
+        self.folder = job_dir(spark, job)
+        self.tables = 0
+
+    def save(self, df: DataFrame) -> DataFrame:
+        """``df`` written once and read back."""
+        self.tables += 1
+        path = f"{self.folder}/{self.tables}"
+        df.write.parquet(path)
+        return df.sparkSession.read.schema(df.schema).parquet(path)
+
+    def remove(self) -> None:
+        if self.tables:
+            system, path = file_system(self.folder)
+            system.delete_dir(path)
+            self.tables = 0
