@@ -23,9 +23,3 @@ def normalize_name(col: Column | str) -> Column:
     """
     c = F.col(col) if isinstance(col, str) else col
     return F.lower(F.upper(strip_ws(F.coalesce(c, F.lit("")))))
-
-
-def json_string(col: Column | str) -> Column:
-    """The JSON literal of a string value, quotes and escapes included."""
-    c = F.col(col) if isinstance(col, str) else col
-    return F.regexp_extract(F.to_json(F.struct(c.alias("v"))), r'^\{"v":(.*)\}$', 1)

@@ -21,7 +21,10 @@ def _col(c: Column | str) -> Column:
 
 def local_wall_clock(ts: Column | str, zone: str) -> Column:
     """An instant as a wall-clock ``timestamp_ntz`` in ``zone``."""
-    return F.convert_timezone(None, F.lit(zone), _col(ts))
+    # Built from the epoch, so that the session zone and its summer time play no part.
+    seconds = (F.unix_micros(_col(ts)).cast("decimal(20,0)") / 1_000_000).cast("decimal(18,6)")
+    utc = F.lit("1970-01-01 00:00:00").cast("timestamp_ntz") + F.make_dt_interval(secs=seconds)
+    return F.convert_timezone(F.lit("UTC"), F.lit(zone), utc)
 
 
 def local_date(ts: Column | str, zone: str) -> Column:

@@ -23,7 +23,7 @@ from stocktake.operators import stock as st
 from stocktake.plans import report as rp
 from stocktake.plans import tasks as tk
 from stocktake.sources import snapshots
-from stocktake.session import job_dir
+from stocktake.session import job_dir, output_dir
 from stocktake.sources.tables import WarehouseTables
 
 SETTINGS = AuditSettings()
@@ -84,7 +84,7 @@ def container_quality_checks(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Site containers whose type data would silently change the report."""
     t = _tables(spark, tables_dir)
     checks = bn.container_quality_checks(t.containers, t.descriptors, SETTINGS.site)
-    return _written(spark, checks, job_dir(spark, "quarantine"))
+    return _written(spark, checks, f"{output_dir(spark, 'report', tables_dir)}/quarantine")
 
 
 # --- stock ----------------------------------------------------------------------
@@ -290,15 +290,16 @@ def bin_accuracy(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def per_bin_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The per-bin report of the site, written with the bin list beside it."""
-    return _publish_report(spark, _tables(spark, tables_dir), job_dir(spark, "report"))
+    return _publish_report(spark, _tables(spark, tables_dir), output_dir(spark, "report", tables_dir))
 
 
 def multi_site_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The per-bin report of every site, written as one folder per site."""
     out = job_dir(spark, "site_reports")
     report = rp.multi_site_report(_tables(spark, tables_dir), SETTINGS)
-    report.write.mode("overwrite").partitionBy("site").parquet(out)
-    return spark.read.parquet(out).select(*report.columns)
+    # Folder names cannot hold every site name, so the site stays a column too.
+    report.withColumn("site_folder", F.col("site")).write.mode("overwrite").partitionBy("site_folder").parquet(out)
+    return spark.read.schema(report.schema).parquet(out).select(*report.columns)
 
 
 def input_checks(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -359,7 +360,7 @@ def selection_shortfall(spark: SparkSession, tables_dir: str) -> DataFrame:
 def next_audit_tasks(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The next audit tasks of the group, written as the task list."""
     t = _tables(spark, tables_dir)
-    return _plan_and_publish(spark, _report(t), t, job_dir(spark, "tasks")).select(*tk.TASK_COLUMNS)
+    return _plan_and_publish(spark, _report(t), t, output_dir(spark, "tasks", tables_dir)).select(*tk.TASK_COLUMNS)
 
 
 def idle_bin_tasks(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -448,7 +449,7 @@ def report_csv_export(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The per-bin report written as CSV with operator headers, read back."""
     from stocktake.sinks.files import write_report_csv
     from stocktake.sources.report_csv import read_report_csv
-    out = f"{job_dir(spark, 'report_csv')}/per_bin_report.csv"
+    out = f"{output_dir(spark, 'report_csv', tables_dir)}/per_bin_report.csv"
     write_report_csv(_report(_tables(spark, tables_dir)), out)
     return read_report_csv(spark, out)
 
@@ -483,7 +484,7 @@ def task_payloads(spark: SparkSession, tables_dir: str) -> DataFrame:
     from stocktake.sinks.files import task_payloads as payloads_of
     from stocktake.sinks.files import write_payloads
     t = _tables(spark, tables_dir)
-    folder = job_dir(spark, "payloads")
+    folder = output_dir(spark, "payloads", tables_dir)
     tasks = _written(spark, tk.next_audit_tasks(_report(t), t.audit_groups, PLAN), f"{folder}/tasks")
     payloads = payloads_of(tasks)
     write_payloads(payloads, f"{folder}/outbox")
@@ -493,14 +494,14 @@ def task_payloads(spark: SparkSession, tables_dir: str) -> DataFrame:
 def resume_payload_publish(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Payloads only of tasks that do not exist as audits yet."""
     from stocktake.sinks.files import task_payloads as payloads_of
-    from stocktake.sinks.files import write_payloads
+    from stocktake.sinks.files import publish_payloads
     t = _tables(spark, tables_dir)
-    folder = job_dir(spark, "payload_resume")
+    folder = output_dir(spark, "payload_resume", tables_dir)
     tasks = _written(spark, tk.next_audit_tasks(_report(t), t.audit_groups, PLAN), f"{folder}/tasks")
     created = t.audits.select(F.col("name").alias("task_name"))
     pending = payloads_of(tasks).join(created, "task_name", "left_anti").select("task_name", "payload")
     pending = _written(spark, pending, f"{folder}/pending")
-    write_payloads(pending, f"{folder}/outbox")
+    publish_payloads(pending, f"{folder}/outbox")
     return pending
 
 
@@ -515,7 +516,7 @@ def inventory_snapshot(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The site's stock saved as baseline (first run only) and current copy."""
     from stocktake.sinks.snapshots import inventory_snapshot as snapshot
     t = _tables(spark, tables_dir)
-    folder = job_dir(spark, "snapshots")
+    folder = output_dir(spark, "snapshots", tables_dir)
     saved = snapshot(spark, t.inventory, t.baseline_snapshots, SETTINGS.site, PLAN.run_at, SETTINGS.zone, folder)
     return _written(spark, saved, f"{folder}/saved")
 
@@ -523,7 +524,7 @@ def inventory_snapshot(spark: SparkSession, tables_dir: str) -> DataFrame:
 def run_audit_cycle(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The whole planning run with the default settings."""
     from stocktake.plans.run import run_audit_cycle as run
-    folder = job_dir(spark, "run")
+    folder = output_dir(spark, "run", tables_dir)
     tasks = run(spark, _tables(spark, tables_dir), SETTINGS, PLAN, folder)
     return _written(spark, tasks, f"{folder}/tasks")
 

@@ -65,11 +65,9 @@ def _visit_order():
 def ranked_audit_visits(visits: DataFrame) -> DataFrame:
     """Numbers each bin's visits 1, 2, ... by time (nulls last), then audit name.
 
-    Uses the range-partitioned ordinal, so a bin with a very large number of
-    visits is numbered by many tasks rather than one window task.
+    A bin has at most one visit per audit, so its window stays small.
     """
-    ranked = with_ordinal(visits, list(_visit_order()), "cycle", group=["bin"])
-    return ranked.withColumn("cycle", F.col("cycle").cast("int"))
+    return visits.withColumn("cycle", F.row_number().over(Window.partitionBy("bin").orderBy(*_visit_order())))
 
 
 def cycle_columns(visits: DataFrame, zone: str) -> DataFrame:

@@ -91,7 +91,8 @@ def daily_movement_volume(inventory_txns: DataFrame, zone: str) -> DataFrame:
     volume = moves.groupBy("move_date", "type").agg(
         F.count(F.lit(1)).alias("moves"),
         exact_sum("quantity").cast("double").alias("pieces"))
-    names = (moves.select("move_date", "type", F.explode(F.array("source", "destination")).alias("c"))
+    # Repeated deliveries do not change which containers took part.
+    names = (inventory_txns.select(local_date("insert_time", zone).alias("move_date"), "type", F.explode(F.array("source", "destination")).alias("c"))
              .where(F.col("c").isNotNull() & (F.col("c") != "")))
     containers = names.groupBy("move_date", "type").agg(F.count_distinct("c").alias("containers"))
     return (volume.join(containers, ["move_date", "type"], "left")
@@ -119,6 +120,5 @@ def movement_heavy_hitters(inventory_txns: DataFrame, share: float) -> DataFrame
     """
     counts = (bin_touches(stock_movements(inventory_txns))
               .groupBy("bin").agg(F.count(F.lit(1)).alias("est_touches")))
-    counts = counts.persist()
-    total = counts.agg(F.sum("est_touches")).first()[0] or 0
-    return counts.where(F.col("est_touches") >= F.lit(share * total))
+    total = counts.agg(F.sum("est_touches")).scalar()
+    return counts.where(F.col("est_touches") >= F.lit(share) * total)

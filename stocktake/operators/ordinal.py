@@ -41,6 +41,10 @@ def with_ordinal(df: DataFrame, order: list[Column], name: str,
     if not group:
         # One row per range partition: bounded by the partition count.
         offsets = F.broadcast(offsets)
-    numbered = tagged.join(offsets, [*group, "_part"])
-    ordinal = F.col("_offset") + (F.col("_rowid") - F.col("_first")) + 1
+    offsets = offsets.toDF(*[f"_of_{c}" for c in offsets.columns])
+    same = F.col("_part") == F.col("_of__part")
+    for g in group:
+        same = same & F.col(g).eqNullSafe(F.col(f"_of_{g}"))
+    numbered = tagged.join(offsets, same)
+    ordinal = F.col("_of__offset") + (F.col("_rowid") - F.col("_of__first")) + 1
     return numbered.select(*df.columns, ordinal.cast("long").alias(name))

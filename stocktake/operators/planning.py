@@ -138,6 +138,9 @@ def all_groups_plan(report: DataFrame, groups: DataFrame, plan: PlanSettings) ->
     applies before the shuffle, so the largest group sends at most
     ``n_bins`` rows per partition.
     """
+    wrong = groups.where(~F.coalesce(F.col("cycle_number").isin(1, 2), F.lit(False))).select("group_name").limit(1).collect()
+    if wrong:
+        raise ValueError(f"audit group {wrong[0][0]!r} needs a cycle_number of 1 or 2")
     eligible = eligible_bins(bins_in_group(report, groups, None))
     rank = F.row_number().over(Window.partitionBy("group_name").orderBy(*priority()))
     selected = eligible.withColumn("priority_rank", rank).where(F.col("priority_rank") <= plan.n_bins)
@@ -146,7 +149,8 @@ def all_groups_plan(report: DataFrame, groups: DataFrame, plan: PlanSettings) ->
     per_group = dealt.groupBy("group_name").agg(
         F.least(F.count(F.lit(1)), F.lit(plan.n_tasks)).alias("_tasks"))
     earlier = Window.orderBy("group_name").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = bounded_broadcast(per_group.select(
+    # One row per audit group.
+    offsets = F.broadcast(per_group.select(
         "group_name", F.coalesce(F.sum("_tasks").over(earlier), F.lit(0)).alias("_offset")))
     numbered = (dealt.join(offsets, "group_name")
                 .withColumn("task_no", (F.col("task_no") + F.col("_offset")).cast("int")))

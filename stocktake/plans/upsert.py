@@ -4,7 +4,9 @@ The saved table keeps, next to the ten report columns, the instants they
 were derived from (latest stow and movement, time of cycle 1 and 2), so a
 merge can combine old and new facts exactly: latest times by ``greatest``
 and cycles by re-ranking the saved two visits together with the new ones.
-Each merge appends a new version of the table and the cut-off it covers.
+It keeps them for every container, also those that are no SKU bins of the site
+yet, so that a bin listed later has its whole history.
+Each merge writes a new version of the table and then the cut-off it covers.
 """
 
 from __future__ import annotations
@@ -22,11 +24,11 @@ from stocktake.plans import report as rp
 from stocktake.sources.tables import WarehouseTables
 
 STATE_COLUMNS = ["bin", "bin_type", "slot_count", "line_count", "total_pieces", "stow_time",
-                 "movement_time", "cycle1_audit", "cycle1_time", "cycle2_audit", "cycle2_time"]
+                 "movement_time", "cycle1_audit", "cycle1_time", "cycle2_audit", "cycle2_time", "listed"]
 
 
 def _visible(state: DataFrame, zone: str) -> DataFrame:
-    return state.select(
+    return state.where("listed").select(
         "bin", "bin_type", "slot_count", "line_count", "total_pieces",
         local_date(F.greatest("stow_time", "movement_time"), zone).alias("last_movement_date"),
         local_date("cycle1_time", zone).alias("cycle1_date"), "cycle1_audit",
@@ -56,8 +58,8 @@ def merge_report(current: WarehouseTables, saved: DataFrame | None, delta: Wareh
                  settings: AuditSettings, start: datetime | None) -> DataFrame:
     """The new saved state: current bins and stock, old facts merged with ``delta``'s.
 
-    Bins no longer listed drop out, new SKU bins come in. Merging the same
-    delta twice gives the same state.
+    ``listed`` marks the current SKU bins; the other rows only keep facts.
+    Merging the same delta twice gives the same state.
     """
     bins = rp.stock_report(current, settings.site).select(
         "bin", "bin_type", "slot_count", "line_count", "total_pieces")
@@ -73,8 +75,9 @@ def merge_report(current: WarehouseTables, saved: DataFrame | None, delta: Wareh
     stows = stows.groupBy("bin").agg(F.max("stow_time").alias("stow_time"))
     moves = moves.groupBy("bin").agg(F.max("movement_time").alias("movement_time"))
     visits = visits.groupBy("audit_name", "bin").agg(F.min("audit_time").alias("audit_time"))
-    return (bins.join(stows, "bin", "left").join(moves, "bin", "left")
-            .join(_top_two(visits), "bin", "left").select(*STATE_COLUMNS))
+    facts = stows.join(moves, "bin", "full").join(_top_two(visits), "bin", "full")
+    return (bins.withColumn("listed", F.lit(True)).join(facts, "bin", "full")
+            .withColumn("listed", F.coalesce("listed", F.lit(False))).select(*STATE_COLUMNS))
 
 
 def split_at(tables: WarehouseTables, cutoff: datetime, after: bool) -> WarehouseTables:
@@ -119,14 +122,15 @@ class SavedReport:
         v = self.latest_version()
         if not v:
             return None
-        return (self.spark.read.parquet(f"{self.path}/state")
-                .where(F.col("version") == v).drop("version"))
+        return self.spark.read.parquet(f"{self.path}/state/version={v}")
 
     def commit(self, state: DataFrame, cutoff: datetime) -> int:
-        """Appends ``state`` as the next version, then records its cut-off."""
+        """Writes ``state`` as the next version, then records its cut-off.
+
+        A retry after a stop between the two replaces the unrecorded version.
+        """
         v = self.latest_version() + 1
-        state.withColumn("version", F.lit(v)).write.mode("append").partitionBy("version").parquet(
-            f"{self.path}/state")
+        state.write.mode("overwrite").parquet(f"{self.path}/state/version={v}")
         self.spark.range(1).select(F.lit(v).alias("version"), F.lit(cutoff).alias("cutoff")).write.mode(
             "append").parquet(f"{self.path}/cutoffs")
         return v

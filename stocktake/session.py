@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import hashlib
 import re
 import tempfile
 import uuid
@@ -29,12 +30,22 @@ def shared_dir(spark: SparkSession) -> str:
     return path.rstrip("/")
 
 
+def output_dir(spark: SparkSession, job: str, tables_dir: str) -> str:
+    """The lasting folder of a job's output for one set of tables.
+
+    It lies below the configured ``spark.checkpoint.dir`` itself, not below the
+    session's own part of it, so the next run replaces the output of this one.
+    """
+    root = spark.conf.get("spark.checkpoint.dir", None) or shared_dir(spark)
+    return f"{root.rstrip('/')}/stocktake/{job}/{hashlib.md5(tables_dir.rstrip('/').encode()).hexdigest()[:12]}"
+
+
 def job_dir(spark: SparkSession, job: str) -> str:
     """A fresh folder for one run of ``job`` below the shared folder."""
     return f"{shared_dir(spark)}/stocktake/{job}/{uuid.uuid4().hex}"
 
 
-_SMALL_PLANS: dict[tuple[int, int], bool] = {}
+_SMALL_PLANS: dict[tuple[int, tuple[str, ...], int], bool] = {}
 
 
 def saved(df: DataFrame, job: str) -> DataFrame:
@@ -53,10 +64,10 @@ def bounded_broadcast(df: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT) -> Dat
 
     Lookup tables (bin types, audit groups) are small by nature but are
     still counted first; a larger one is joined by shuffle instead. The
-    answer is remembered per query plan, so a lookup used by many queries
-    of one session is counted once.
+    answer is remembered per query plan and input files, so a lookup used by
+    many queries of one session is counted once, and again when it has changed.
     """
-    key = (df.semanticHash(), max_rows)
+    key = (df.semanticHash(), tuple(sorted(df.inputFiles())), max_rows)
     if key not in _SMALL_PLANS:
         _SMALL_PLANS[key] = df.limit(max_rows + 1).count() <= max_rows
     return F.broadcast(df) if _SMALL_PLANS[key] else df

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from datetime import datetime
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -11,7 +12,7 @@ from stocktake.config import BASELINE_PREFIX, BASELINE_SUFFIX
 from stocktake.functions import local_stamp
 from stocktake.operators.stock import site_inventory
 from stocktake.sinks.files import write_csv
-from stocktake.sources.snapshots import resolve_campaign_start
+from stocktake.sources.snapshots import campaign_start
 
 CURRENT_NAME = "asrs_current_inventory.csv"
 
@@ -26,24 +27,32 @@ def inventory_snapshot(spark: SparkSession, inventory: DataFrame, listing: DataF
                        run_at: datetime, zone: str, out_dir: str) -> DataFrame:
     """Saves the site's stock: as the baseline on the first run, as the current copy always.
 
-    With no baseline in ``listing`` the rows are tagged ``status='Initial'``,
-    written once as a new baseline (never overwritten) and as the current
-    copy, and the new baseline is added to a listing written to
-    ``out_dir/snapshot_listing``. Otherwise only the current copy is
-    replaced, untagged. Returns the saved rows with their ``status``.
+    Baselines are known from ``listing`` and from ``out_dir/snapshot_listing``,
+    which this job maintains. With none, the rows are tagged
+    ``status='Initial'`` and written as a new baseline and as the current copy.
+    Repeating that run leaves its baseline as it is and gives the same copy.
+    Any other run replaces only the current copy, untagged. Returns the saved
+    rows; their ``status`` is null where the copy has none.
     """
     rows = site_inventory(inventory, site)
-    first_run = resolve_campaign_start(listing, zone) is None
-    status = F.lit("Initial") if first_run else F.lit(None).cast("string")
-    saved = rows.withColumn("status", status)
-    if first_run:
-        name = baseline_name(spark, run_at, zone)
-        (saved.write.mode("errorifexists").option("header", True).option("escape", '"')
-         .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False)
-         .csv(f"{out_dir}/{name}"))
-        entry = spark.range(1).select(F.lit(name).alias("file_name"),
-                                      F.lit(None).cast("long").alias("size_bytes"),
+    own = f"{out_dir}/snapshot_listing"
+    try:
+        known = listing.unionByName(spark.read.parquet(own))
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
+        known = listing
+    name = baseline_name(spark, run_at, zone)
+    newest = campaign_start(known, zone).first()["baseline_name"]
+    if newest not in (None, name):
+        write_csv(rows, f"{out_dir}/{CURRENT_NAME}")
+        return rows.withColumn("status", F.lit(None).cast("string"))
+    saved = rows.withColumn("status", F.lit("Initial"))
+    if newest is None:
+        # Not listed, so at most the rest of a run that stopped while writing it.
+        write_csv(saved, f"{out_dir}/{name}")
+        entry = spark.range(1).select(F.lit(name).alias("file_name"), F.lit(None).cast("long").alias("size_bytes"),
                                       F.lit(run_at).alias("modified_time"))
-        listing.unionByName(entry).write.mode("overwrite").parquet(f"{out_dir}/snapshot_listing")
+        entry.write.mode("append").parquet(own)
     write_csv(saved, f"{out_dir}/{CURRENT_NAME}")
     return saved

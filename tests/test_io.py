@@ -1,14 +1,15 @@
 """Round trips of the file sources and sinks, and the incremental report merge."""
 
 import json
-from datetime import datetime, timezone
+from datetime import datetime, timedelta, timezone
 
 import pytest
 from pyspark.sql import functions as F
 
 from stocktake import jobs
 from stocktake.config import AuditSettings
-from stocktake.functions import parse_instant
+from stocktake.functions import local_date, parse_instant
+from stocktake.operators.ordinal import with_ordinal
 from stocktake.plans import report as rp
 from stocktake.plans.upsert import SavedReport, save_report, upsert_report
 from stocktake.sinks import files
@@ -91,11 +92,48 @@ def test_first_snapshot_writes_baseline_once(spark, tmp_path):
     saved = inventory_snapshot(spark, t.inventory, empty_listing, "WH ASRS 001", run_at, "+09:00", str(tmp_path))
     assert {r["status"] for r in saved.collect()} == {"Initial"}
     assert (tmp_path / "asrs_initial_inventory_20240501_090000.csv").exists()
-    with pytest.raises(Exception):
-        inventory_snapshot(spark, t.inventory, empty_listing, "WH ASRS 001", run_at, "+09:00", str(tmp_path))
-    again = inventory_snapshot(spark, t.inventory, t.baseline_snapshots, "WH ASRS 001", run_at, "+09:00",
-                               str(tmp_path))
-    assert {r["status"] for r in again.collect()} == {None}
+    baselines = lambda: sorted(p.name for p in tmp_path.glob("asrs_initial*"))
+    first = baselines()
+    repeated = inventory_snapshot(spark, t.inventory, empty_listing, "WH ASRS 001", run_at, "+09:00", str(tmp_path))
+    assert repeated.collect() == saved.collect()
+    later = inventory_snapshot(spark, t.inventory, empty_listing, "WH ASRS 001", run_at + timedelta(days=1), "+09:00", str(tmp_path))
+    assert {r["status"] for r in later.collect()} == {None}
+    assert baselines() == first
+    assert "status" not in spark.read.option("header", True).csv(str(tmp_path / "asrs_current_inventory.csv")).columns
+
+
+def test_outbox_holds_each_task_once(spark, tmp_path):
+    # Made-up names with a line separator and quotes.
+    tasks = spark.createDataFrame([("T1", 1, "B\u2028\"1"), ("T2", 1, "B2")], "task_name string, position long, bin string")
+    payloads = files.task_payloads(tasks)
+    assert files.publish_payloads(payloads.where("task_name = 'T1'"), str(tmp_path / "out")).count() == 1
+    files.publish_payloads(payloads, str(tmp_path / "out"))
+    sent = [json.loads(r["value"]) for r in spark.read.text(str(tmp_path / "out")).collect()]
+    assert sorted(d["name"] for d in sent) == ["T1", "T2"]
+    assert {"name": "B\u2028\"1"} in [c for d in sent for c in d["containers"]]
+
+
+def test_local_date_ignores_the_session_zone(spark):
+    # In New York, the session's zone, summer time ended half an hour before this instant.
+    row = spark.range(1).select(local_date(F.timestamp_micros(F.lit(1762065000000000)), "-06:00").alias("d")).first()
+    assert str(row["d"]) == "2025-11-02"
+
+
+def test_bin_listed_after_the_cutoff_keeps_its_history(spark, sf001, tmp_path):
+    t = WarehouseTables(spark, sf001)
+    settings = AuditSettings()
+    cutoff = datetime(2026, 4, 1, tzinfo=timezone.utc)
+    full = rp.per_bin_report(t, settings)
+    counted = full.where("cycle1_date is not null and last_movement_date is not null").orderBy("bin").first()
+    save_report(spark, t.replace(containers=t.containers.where(F.col("name") != counted["bin"])), settings, cutoff, str(tmp_path / "s"))
+    merged = upsert_report(spark, t, settings, str(tmp_path / "s"), cutoff)
+    assert merged.where(F.col("bin") == counted["bin"]).first() == counted
+
+
+def test_ordinal_keeps_rows_without_a_group(spark):
+    rows = spark.createDataFrame([(None, 1), (None, 2), ("a", 3)], "g string, v int")
+    got = with_ordinal(rows, [F.col("v")], "n", group=["g"]).collect()
+    assert sorted((r["v"], r["n"]) for r in got) == [(1, 1), (2, 2), (3, 1)]
 
 
 def test_upsert_equals_full_rebuild_and_is_idempotent(spark, sf001, tmp_path):
