@@ -20,13 +20,14 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 def drop_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """The first document of every group of equal texts."""
-    return exact_dedup.keep_ids(docs, exact_dedup.exact_duplicates(docs).filter("kept").select("doc_id"))
+    copies = saved(exact_dedup.exact_duplicates(docs).filter("not kept").select("doc_id"), "copies")
+    return exact_dedup.drop_ids(docs, copies)
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """The first document of every group of near duplicates."""
     groups = near_dedup.near_duplicates(docs)
-    return exact_dedup.keep_ids(docs, groups.filter("doc_id = component_id").select("doc_id"))
+    return exact_dedup.drop_ids(docs, groups.filter("doc_id <> component_id").select("doc_id"))
 
 
 def cut_repeats(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -8,10 +8,14 @@ from __future__ import annotations
 import hashlib
 from collections.abc import Iterator
 
+import numpy as np
+import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from stocktake.llm.bloom import BlockedBloom
+
 #: Maps the bytes A-Z to a-z. Bytes of longer UTF-8 characters are all above these.
 LOWER = bytes(b + 32 if 65 <= b <= 90 else b for b in range(256))
 
@@ -56,7 +60,19 @@ def exact_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "t
                     F.col("id").eqNullSafe(F.col("keep_id")).alias("kept"), "text_sha256"))
 
 
-def keep_ids(docs: DataFrame, kept: DataFrame, id_col: str = "doc_id") -> DataFrame:
-    """The rows of ``docs``, unchanged, whose id is in the first column of ``kept``."""
-    kept = kept.select(F.col(kept.columns[0]).alias("kept_id"))
-    return docs.join(kept, docs[id_col].eqNullSafe(kept["kept_id"]), "left_semi")
+def drop_ids(docs: DataFrame, dropped: DataFrame, id_col: str = "doc_id") -> DataFrame:
+    """The rows of ``docs``, unchanged, whose id is not in the first column of ``dropped``.
+
+    Ids are whole numbers; rows without one stay. A filter of the dropped ids
+    lets most rows through where they are, and only possible hits are joined.
+    """
+    dropped = dropped.select(F.col(dropped.columns[0]).cast("long").alias("dropped_id"))
+    bloom = BlockedBloom.of_column(dropped)
+
+    @F.pandas_udf("boolean")
+    def possible(ids: pd.Series) -> pd.Series:
+        return pd.Series(bloom.test(ids.fillna(0).to_numpy(np.int64)) & ids.notna().to_numpy(), index=ids.index)
+
+    hit = possible(docs[id_col].cast("long"))
+    doubtful = docs.filter(hit)
+    return docs.filter(~hit).union(doubtful.join(dropped, doubtful[id_col] == dropped["dropped_id"], "left_anti"))

@@ -31,9 +31,9 @@ WORDS = 5
 #: Two documents are linked from this similarity on, as a fraction.
 SIMILAR = (3, 4)
 #: Texts hashed at a time, in bytes.
-CHUNK_BYTES = 4_000_000
+CHUNK_BYTES = 1_500_000
 #: An n-gram is looked at as frequent if this many texts of a chunk hold it.
-FREQUENT = 3
+FREQUENT = 2
 #: Frequent n-grams, the most frequent ones, that workers are told of.
 FREQUENT_KEPT = 1_000_000
 #: Counters in the sketch by which most unlike candidates are told apart.
@@ -327,9 +327,13 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     work = Workspace(docs.sparkSession, "near-dedup")
     groups = candidate_groups(docs, text_col, frequent_shingles(docs, text_col))
     groups = work.save(groups.withColumn("group", F.monotonically_increasing_id()))
-    described = work.save(document_sets(docs, id_col, text_col, BlockedBloom.of_column(
+    # The n-grams are kept once for each set; the table with every document's own goes at once.
+    raw = Workspace(docs.sparkSession, "near-sets")
+    described = raw.save(document_sets(docs, id_col, text_col, BlockedBloom.of_column(
         groups.select(F.explode("members")).distinct())))
     sets = work.save(described.filter("grams is not null").drop("id").dropDuplicates(["key"]))
+    described = work.save(described.select("id", "key", "n"))
+    raw.remove()
     links = classes = None
     first, stop = 0, 1
     pending = groups

@@ -32,7 +32,7 @@ REACH = LENGTH - ANCHOR  # how far before its anchor a string may start
 #: Bits of the table of shared anchors on every worker (32 MB).
 TABLE_BITS = 28
 #: Text handled at a time, and text whose suffixes or spans meet in one group, in bytes.
-CHUNK_BYTES, GROUP_BYTES = 4_000_000, 12_000_000
+CHUNK_BYTES, GROUP_BYTES = 1_500_000, 12_000_000
 SPANS = "target long, docs binary, starts binary, stops binary"
 
 
