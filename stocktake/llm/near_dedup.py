@@ -17,6 +17,7 @@ from __future__ import annotations
 from collections.abc import Iterator
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -273,15 +274,14 @@ def similar(a: bytes, b: bytes) -> bool:
 def verified(pairs: DataFrame, sets: DataFrame, work: Workspace) -> DataFrame:
     """The pairs (a, b) of set keys that are similar, compared exactly."""
     def with_sets(pairs: DataFrame, *columns: str) -> DataFrame:
-        # Only sets that some pair names need to move.
+        # Only sets that some pair names need to move. Python sees their keys alone.
         named = BlockedBloom.of_column(pairs.select(F.explode(F.array("a", "b"))).distinct(), words=1 << 18)
 
-        def needed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for batch in batches:
-                yield batch.filter(pa.array(named.test(batch.column(0).to_numpy())))
+        @F.pandas_udf("boolean")
+        def needed(keys: pd.Series) -> pd.Series:
+            return pd.Series(named.test(keys.to_numpy()))
 
-        few_sets = sets.select("key", *columns)
-        few_sets = few_sets.mapInArrow(needed, few_sets.schema)
+        few_sets = sets.select("key", *columns).filter(needed("key"))
         for side in "ab":
             pairs = pairs.join(few_sets.select(F.col("key").alias(side), *(F.col(c).alias(f"{c}_{side}") for c in columns)), side)
         return pairs.select("a", "b", *(f"{c}_{side}" for c in columns for side in "ab"))
