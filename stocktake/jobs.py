@@ -17,6 +17,7 @@ from stocktake.config import AuditSettings, PlanSettings
 from stocktake.operators import audits as au
 from stocktake.operators import bins as bn
 from stocktake.operators import descriptors as ds
+from stocktake.operators import followup as fu
 from stocktake.operators import movements as mv
 from stocktake.operators import planning as pl
 from stocktake.operators import stock as st
@@ -286,6 +287,44 @@ def bin_accuracy(spark: SparkSession, tables_dir: str) -> DataFrame:
     return au.bin_accuracy(t.audit_lines, _counted(t))
 
 
+def recount_outcomes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Recounts per audit and bin, and which figure they confirmed."""
+    return fu.recount_outcomes(_tables(spark, tables_dir).audit_lines)
+
+
+def stock_corrections(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Pieces the campaign's counts found and lost, per owner and item."""
+    t = _tables(spark, tables_dir)
+    return fu.stock_corrections(t.audit_lines, _counted(t))
+
+
+def campaign_comparison(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Progress and accuracy of every campaign so far."""
+    t = _tables(spark, tables_dir)
+    starts = snapshots.campaign_starts(t.baseline_snapshots, SETTINGS.zone)
+    return fu.campaign_comparison(starts, t.audits, t.audit_lines)
+
+
+def miscounts_by_idle_days(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Whether bins that sat idle longer were miscounted more often."""
+    t = _tables(spark, tables_dir)
+    return fu.miscounts_by_idle_days(t.audits, t.audit_lines, t.container_transactions, t.inventory_transactions,
+                                     SETTINGS.site, SETTINGS.zone)
+
+
+def baseline_drift(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Stock at the campaign start against current stock, per bin."""
+    t = _tables(spark, tables_dir)
+    touches = mv.bin_touches(mv.stock_movements(t.inventory_transactions))
+    return st.baseline_drift(t.stock_history, t.inventory, touches, SETTINGS.site, rp.start_of_campaign(t, SETTINGS))
+
+
+def audit_task_progress(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How far each task of the published plan has come."""
+    t = _tables(spark, tables_dir)
+    return fu.task_progress(t.planned_bins, t.audits, t.audit_lines)
+
+
 # --- report and planning --------------------------------------------------------
 
 def per_bin_report(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -505,6 +544,17 @@ def resume_payload_publish(spark: SparkSession, tables_dir: str) -> DataFrame:
     return pending
 
 
+def publish_saved_plan(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Documents of the saved, corrected tasks that do not exist as audits yet."""
+    from stocktake.sinks.files import publish_payloads
+    from stocktake.sinks.files import task_payloads as payloads_of
+    t = _tables(spark, tables_dir)
+    folder = output_dir(spark, "saved_plan", tables_dir)
+    pending = _written(spark, payloads_of(fu.saved_tasks(t.planned_bins, t.audits)), f"{folder}/pending")
+    publish_payloads(pending, f"{folder}/outbox")
+    return pending
+
+
 def bulk_import_export(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The stock table as size-capped CSV files for bulk import."""
     from stocktake.sinks.files import write_bulk_import

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from datetime import date
+from datetime import date, datetime
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -83,3 +83,27 @@ def stale_stocked_bins(movement_report: DataFrame, as_of: date, min_idle_days: i
             .withColumn("idle_days", idle)
             .where(F.col("idle_days").isNull() | (F.col("idle_days") >= min_idle_days))
             .select("bin", "bin_type", "total_pieces", "last_movement_date", "idle_days"))
+
+
+def baseline_drift(history: DataFrame, inventory: DataFrame, touches: DataFrame, site: str,
+                   start: datetime | None) -> DataFrame:
+    """Per bin, stock at the campaign start against current stock.
+
+    ``unexplained`` marks bins whose lines or pieces changed although no
+    counted movement in ``touches`` followed the start. Without a campaign
+    start there are no rows.
+    """
+    begun = F.lit(start).cast("timestamp")
+    in_force = history.where((F.col("valid_from") <= begun) & (F.col("valid_to").isNull() | (F.col("valid_to") > begun)))
+
+    def side(lines: DataFrame, name: str) -> DataFrame:
+        return stock_per_bin(lines, site).select(
+            "bin", F.col("line_count").alias(f"{name}_lines"), F.col("total_pieces").alias(f"{name}_pieces"))
+
+    columns = ("baseline_lines", "baseline_pieces", "current_lines", "current_pieces")
+    both = (side(in_force, "baseline").join(side(inventory.where(begun.isNotNull()), "current"), "bin", "full")
+            .select("bin", *[F.coalesce(c, F.lit(0)).cast("long").alias(c) for c in columns]))
+    moved = touches.where(F.col("insert_time") > begun).groupBy("bin").agg(F.lit(True).alias("moved"))
+    changed = (F.col("baseline_lines") != F.col("current_lines")) | (F.col("baseline_pieces") != F.col("current_pieces"))
+    return (both.join(moved, "bin", "left").withColumn("moved", F.coalesce("moved", F.lit(False)))
+            .withColumn("unexplained", changed & ~F.col("moved")))

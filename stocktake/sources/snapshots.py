@@ -38,6 +38,16 @@ def campaign_start(listing: DataFrame, zone: str) -> DataFrame:
     return newest.select(name, start.alias("campaign_start"))
 
 
+def campaign_starts(listing: DataFrame, zone: str) -> DataFrame:
+    """``campaign_start`` of every baseline whose name holds a valid stamp."""
+    def part(i: int):
+        return F.regexp_extract("file_name", _STAMPED, i).cast("int")
+
+    return (listing.where(F.col("file_name").rlike(_STAMPED))
+            .select(F.try_make_timestamp(part(1), part(2), part(3), part(4), part(5), part(6), F.lit(zone)).alias("campaign_start"))
+            .where(F.col("campaign_start").isNotNull()).distinct())
+
+
 def resolve_campaign_start(listing: DataFrame, zone: str) -> datetime | None:
     """The campaign start as an aware UTC datetime, ``None`` before the first baseline."""
     row = campaign_start(listing, zone).select(

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 TABLE_NAMES = (
     "containers", "descriptors", "descriptor_pages", "inventory",
     "container_transactions", "inventory_transactions", "audits",
-    "audit_lines", "baseline_snapshots", "audit_groups",
+    "audit_lines", "baseline_snapshots", "audit_groups", "planned_bins", "stock_history",
 )
 
 

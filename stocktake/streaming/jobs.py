@@ -1,8 +1,8 @@
 """Streaming jobs over landed arrival files.
 
-Each stream reads a folder of Parquet files in file-name order, one file
-per trigger, so files landed in arrival order replay arrival order. No
-watermark is set: a row that arrives days late still updates its key.
+Each stream reads a folder of Parquet files, oldest first, a bounded number
+of bytes per micro-batch. No watermark is set: a row that arrives days late
+still updates its key.
 State holds one row per container or visit, not per transaction.
 Every job runs until the folder is drained (``availableNow``) and can be
 started again later with the same checkpoint to continue where it stopped.
@@ -25,16 +25,21 @@ from stocktake.sources.tables import WarehouseTables
 from stocktake.streaming.tables import VersionedTable
 
 
-def read_arrivals(spark: SparkSession, folder: str, schema: StructType) -> DataFrame:
-    """The landed files of ``folder`` as a stream, one file per micro-batch."""
-    return spark.readStream.schema(schema).option("maxFilesPerTrigger", 1).parquet(folder)
+def read_arrivals(spark: SparkSession, folder: str, schema: StructType, batch_bytes: int = 64 << 30) -> DataFrame:
+    """The landed files of ``folder`` as a stream of micro-batches of about ``batch_bytes``."""
+    return spark.readStream.schema(schema).option("maxBytesPerTrigger", batch_bytes).parquet(folder)
 
 
 def _maintain(stream: DataFrame, table: VersionedTable, checkpoint: str, on_batch=None) -> None:
     def apply(batch: DataFrame, batch_id: int) -> None:
-        table.upsert(batch, batch_id)
-        if on_batch is not None:
-            on_batch(batch, batch_id)
+        # The batch is used several times; its stateful step should run once.
+        batch.persist()
+        try:
+            table.upsert(batch, batch_id)
+            if on_batch is not None:
+                on_batch(batch, batch_id)
+        finally:
+            batch.unpersist()
 
     query = (stream.writeStream.outputMode("update").foreachBatch(apply)
              .option("checkpointLocation", checkpoint).trigger(availableNow=True).start())

@@ -9,7 +9,7 @@ import duckdb
 
 TABLES = ("containers", "descriptors", "inventory", "container_transactions",
           "inventory_transactions", "audits", "audit_lines", "baseline_snapshots",
-          "audit_groups", "descriptor_pages")
+          "audit_groups", "descriptor_pages", "planned_bins", "stock_history")
 
 
 def duck(tables_dir):
