@@ -19,6 +19,7 @@ from collections.abc import Iterator
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -86,7 +87,8 @@ def shingle_sets(texts: list[bytes], words: int = WORDS) -> tuple[np.ndarray, np
         # The hash of a word is the sum of its bytes, weighted by powers of a factor.
         up, down = _POWERS(len(data))
         sums = np.zeros(len(data) + 1, np.uint64)
-        np.cumsum(_BYTES[data] * up, out=sums[1:])
+        np.multiply(_BYTES[data], up, out=sums[1:])
+        np.cumsum(sums[1:], out=sums[1:])
         word = mix((sums[last] - sums[first]) * down[first] + (last - first).astype(np.uint64))
         start = np.searchsorted(first, np.append(0, ends))
         counts = np.diff(start)
@@ -148,11 +150,12 @@ def possible(group: np.ndarray, size: np.ndarray, place: np.ndarray) -> np.ndarr
 def _chunks(batches: Iterator[pa.RecordBatch], column: int) -> Iterator[tuple[pa.RecordBatch, np.ndarray, np.ndarray]]:
     """Batches cut to a few megabytes of text, with their n-gram sets."""
     for batch in batches:
-        texts = [text or b"" for text in batch.column(column).cast(pa.binary()).to_pylist()]
-        chunk = np.cumsum([0, *map(len, texts)]) // CHUNK_BYTES
+        texts = batch.column(column).cast(pa.binary())
+        sizes = pc.fill_null(pc.binary_length(texts), 0).to_numpy(zero_copy_only=False)
+        chunk = np.append(0, np.cumsum(sizes, dtype=np.int64)) // CHUNK_BYTES
         for part in np.unique(chunk[:-1]).tolist():
             a, b = np.searchsorted(chunk[:-1], [part, part + 1]).tolist()
-            yield batch.slice(a, b - a), *shingle_sets(texts[a:b])
+            yield batch.slice(a, b - a), *shingle_sets([text or b"" for text in texts[a:b].to_pylist()])
 
 
 def frequent_shingles(docs: DataFrame, text_col: str) -> np.ndarray:
