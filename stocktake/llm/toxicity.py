@@ -48,7 +48,12 @@ class LinearModel:
 
 
 def fit_linear(features: np.ndarray, labels: np.ndarray, penalty: float = 3e-4, steps: int = 150) -> LinearModel:
-    """Logistic regression with an L1 penalty, which leaves chance words at zero."""
+    """Logistic regression with an L1 penalty, which leaves chance words at zero.
+
+    Without any labels the model gives everything a probability of about zero.
+    """
+    if not len(labels):
+        return LinearModel(np.zeros(features.shape[1], features.dtype), -np.inf)
     x = np.hstack([features, np.ones((len(features), 1), features.dtype)])
     labels = labels.astype(x.dtype)
     weight = np.where(labels > 0, 0.5 / max(1, labels.sum()), 0.5 / max(1, (1 - labels).sum())).astype(x.dtype)
@@ -123,10 +128,13 @@ def train_chain(docs: DataFrame, labels: DataFrame, categories: list[str],
     """Learns the 0/1 columns ``categories`` of ``labels`` in the given order.
 
     Trains on at most ``SAMPLE_PER_LABEL`` documents for each value of each
-    category, chosen by a hash of their id. Rows with a null label or id are
-    left out. Without labelled documents every probability is one half.
+    category, chosen by a hash of their id. A null label says nothing about
+    its category, but the row's other labels count. Rows without an id are
+    left out. Of several labels for one id the largest counts. A category
+    without labelled documents has a probability of about zero everywhere.
     """
-    usable = labels.select(F.col(id_col).alias("id"), *(F.col(c).cast("int").alias(c) for c in categories)).dropna().dropDuplicates(["id"])
+    usable = (labels.filter(F.col(id_col).isNotNull()).groupBy(F.col(id_col).alias("id"))
+              .agg(*(F.max(F.col(c).cast("int")).alias(c) for c in categories)))
     chosen = None
     for name in categories:
         for value in (0, 1):
@@ -138,31 +146,31 @@ def train_chain(docs: DataFrame, labels: DataFrame, categories: list[str],
     sample = sample.repartition(docs.sparkSession.sparkContext.defaultParallelism)
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        # All documents with a feature, then those that carry each label.
-        totals = [Counter() for _ in range(1 + len(categories))]
+        # All documents with a feature, then those with a known label in each category, then those that carry it.
+        totals = [Counter() for _ in range(1 + 2 * len(categories))]
         for batch in batches:
             for text, *marks in zip(*(column.to_pylist() for column in batch.columns)):
                 features = {f for word in set(WORD.findall((text or "").lower())) for f in word_features(word)}
-                for total, mark in zip(totals, (1, *marks)):
+                for total, mark in zip(totals, (1, *(m is not None for m in marks), *marks)):
                     if mark:
                         total.update(features)
         names = list(totals[0])
         yield pa.RecordBatch.from_arrays(
             [pa.array(names, pa.string()), *(pa.array(map(total.__getitem__, names), pa.int64()) for total in totals)],
-            ["feature", "n", *places])
+            ["feature", "n", *known, *places])
 
-    places = [f"n{i}" for i in range(len(categories))]
+    known, places = ([f"{kind}{i}" for i in range(len(categories))] for kind in ("known", "n"))
     counts = (sample.select("text", *categories)
-              .mapInArrow(count, "feature string, n long, " + ", ".join(f"{p} long" for p in places))
-              .groupBy("feature").agg(*(F.sum(c).alias(c) for c in ("n", *places))).filter("n >= 5"))
+              .mapInArrow(count, "feature string, n long, " + ", ".join(f"{p} long" for p in known + places))
+              .groupBy("feature").agg(*(F.sum(c).alias(c) for c in ("n", *known, *places))).filter("n >= 5"))
     counts = saved(counts, "toxicity-words")
-    sizes = sample.agg(F.count(F.lit(1)), *(F.sum(c) for c in categories)).first()
+    sizes = sample.agg(*(F.count(c) for c in categories), *(F.sum(c) for c in categories)).first()
     features: dict[str, int] = {}
-    for place, positive in zip(places, sizes[1:]):
+    for n, place, size, positive in zip(known, places, sizes, sizes[len(categories):]):
         # How far the label's share among documents with the word is from its usual share, in standard errors.
-        share = (positive or 0) / max(1, sizes[0])
-        strength = F.abs(F.col(place) - F.col("n") * share) / F.sqrt(F.col("n") * max(share * (1 - share), 1e-9))
-        for row in counts.orderBy(strength.desc(), "feature").limit(FEATURES).collect():
+        share = (positive or 0) / max(1, size)
+        strength = F.abs(F.col(place) - F.col(n) * share) / F.sqrt(F.col(n) * max(share * (1 - share), 1e-9))
+        for row in counts.filter(F.col(n) > 0).orderBy(strength.desc(), "feature").limit(FEATURES).collect():
             features.setdefault(row["feature"], len(features))
 
     chain = ToxicityChain(features, {})
@@ -181,11 +189,13 @@ def train_chain(docs: DataFrame, labels: DataFrame, categories: list[str],
     fold = rows["fold"].to_numpy()
     for name in categories:
         y = rows[name].to_numpy(float)
-        chain.models[name] = fit_linear(x, y)
+        labelled = ~np.isnan(y)
+        chain.models[name] = fit_linear(x[labelled], y[labelled])
         if name != categories[-1]:
             unseen = np.zeros(len(y), np.float32)
             for part in range(FOLDS):
-                unseen[fold == part] = fit_linear(x[fold != part], y[fold != part]).probability(x[fold == part])
+                others = labelled & (fold != part)
+                unseen[fold == part] = fit_linear(x[others], y[others]).probability(x[fold == part])
             x = np.hstack([x, unseen[:, None]])
     return chain
 

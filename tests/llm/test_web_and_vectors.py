@@ -68,3 +68,16 @@ def test_toxicity_on_unseen_documents(spark):
     assert np.mean([got[i] == bool(toxic) for i, _, toxic, _ in rows[400:]]) > 0.98
     odd = spark.createDataFrame([(1, None), (2, "")], "doc_id long, text string")
     assert toxicity.without_toxic(odd, chain).count() == 2
+
+
+def test_missing_labels_reject_nothing(spark):
+    """Made-up labels: none at all, of other documents only, and with one category never filled in."""
+    docs = spark.createDataFrame([(i, f"word{i % 7} " + ("rudewort" if i % 4 == 0 else "kind")) for i in range(80)], "doc_id long, text string")
+    schema = "doc_id long, quality int, toxic int"
+    for labels in ([], [(1000, 1, 1), (1001, 0, 0)]):
+        chain = toxicity.train_chain(docs, spark.createDataFrame(labels, schema), ["quality", "toxic"])
+        assert toxicity.without_toxic(docs, chain).count() == 80
+        assert toxicity.toxic_documents(docs, chain).filter("toxic").count() == 0
+    known = spark.createDataFrame([(i, None, int(i % 4 == 0)) for i in range(60)], schema)
+    chain = toxicity.train_chain(docs, known, ["quality", "toxic"])
+    assert {row["doc_id"] for row in toxicity.without_toxic(docs, chain).collect()} == {i for i in range(80) if i % 4}
