@@ -42,6 +42,10 @@ FREQUENT_KEPT = 1_000_000
 SKETCH = 512
 #: Documents whose signatures are gathered in one group, on average.
 DOCS_PER_GROUP = 4000
+#: Groups of up to so many members are compared pair by pair, larger ones in blocks.
+PAIRED = 64
+#: Sets and n-grams in a block, and blocks that a group is spread over if it has enough members.
+BLOCK_SETS, BLOCK_GRAMS, BLOCKS = 1000, 250_000, 8
 
 _FACTOR = np.uint64(0x9E3779B97F4A7C15)
 _BYTES = (np.arange(1, 257, dtype=np.uint64) * np.uint64(0xD6E8FEB86659FD93)) ^ np.uint64(0x2545F4914F6CDD1D)
@@ -274,17 +278,21 @@ def similar(a: bytes, b: bytes) -> bool:
     return many * common >= few * (len(left) + len(right) - common)
 
 
+def named_sets(sets: DataFrame, keys: DataFrame, *columns: str) -> DataFrame:
+    """The sets whose key is in ``keys``, and few others, so that only these move. Python sees their keys alone."""
+    named = BlockedBloom.of_column(keys.distinct(), words=1 << 18)
+
+    @F.pandas_udf("boolean")
+    def needed(keys: pd.Series) -> pd.Series:
+        return pd.Series(named.test(keys.to_numpy()))
+
+    return sets.select("key", *columns).filter(needed("key"))
+
+
 def verified(pairs: DataFrame, sets: DataFrame, work: Workspace) -> DataFrame:
     """The pairs (a, b) of set keys that are similar, compared exactly."""
     def with_sets(pairs: DataFrame, *columns: str) -> DataFrame:
-        # Only sets that some pair names need to move. Python sees their keys alone.
-        named = BlockedBloom.of_column(pairs.select(F.explode(F.array("a", "b"))).distinct(), words=1 << 18)
-
-        @F.pandas_udf("boolean")
-        def needed(keys: pd.Series) -> pd.Series:
-            return pd.Series(named.test(keys.to_numpy()))
-
-        few_sets = sets.select("key", *columns).filter(needed("key"))
+        few_sets = named_sets(sets, pairs.select(F.explode(F.array("a", "b"))), *columns)
         for side in "ab":
             pairs = pairs.join(few_sets.select(F.col("key").alias(side), *(F.col(c).alias(f"{c}_{side}") for c in columns)), side)
         return pairs.select("a", "b", *(f"{c}_{side}" for c in columns for side in "ab"))
@@ -306,6 +314,73 @@ def verified(pairs: DataFrame, sets: DataFrame, work: Workspace) -> DataFrame:
     return with_sets(likely, "grams").mapInArrow(by_grams, "a long, b long")
 
 
+def joining_links(table: pa.Table) -> pa.Table:
+    """Links between similar sets of two blocks, as few as connect what all such links would.
+
+    Every set of block ``low`` is compared with all sets of the table, except
+    that sets of one ``class`` count as connected.
+    """
+    few, many = SIMILAR
+    keys, classes, block = (table[name].to_numpy() for name in ("key", "class", "block"))
+    sets = [np.frombuffer(x.as_py(), np.uint64) for x in table["grams"]]
+    sizes = np.array([*map(len, sets)])
+    _, code, holders = np.unique(np.concatenate(sets), return_inverse=True, return_counts=True)
+    common = holders[code] > 1
+    bounds = np.append(0, np.cumsum(common))[np.append(0, np.cumsum(sizes))]
+    code = code[common]
+    marks = np.zeros(len(holders), bool)
+    hits = np.zeros(len(code) + 1, np.int32)
+    label = np.unique(classes, return_inverse=True)[1]
+    links = []
+    for i in np.flatnonzero(block == table["low"][0].as_py()).tolist():
+        own = code[bounds[i]:bounds[i + 1]]
+        marks[own] = True
+        np.cumsum(marks[code], out=hits[1:])
+        marks[own] = False
+        both = np.diff(hits[bounds]).astype(np.int64)
+        near = np.flatnonzero((many * both >= few * (sizes[i] + sizes - both)) & (label != label[i]))
+        for other, at in zip(*np.unique(label[near], return_index=True)):
+            links.append((keys[i], keys[near[at]]))
+            label[label == other] = label[i]
+    return pa.table(list(np.array(links, np.int64).reshape(-1, 2).T), ["a", "b"])
+
+
+def linked_in_blocks(groups: DataFrame, classes: DataFrame, sets: DataFrame, work: Workspace) -> DataFrame:
+    """Links (a, b) that connect all similar members of large groups.
+
+    Members are dealt to blocks of bounded size, and a task compares two
+    blocks, so no row or task grows with a group. Members of a group's largest
+    class are connected already and only meet the others. Texts of one
+    template share many n-grams: groups with the same least member are mostly
+    the same, and are compared as one.
+    """
+    members = groups.select(F.array_min("members").alias("group"), F.explode("members").alias("key")).distinct()
+    members = work.save(members.join(classes.withColumnRenamed("node", "key"), "key", "left")
+                        .join(named_sets(sets, members.select("key"), "n"), "key")
+                        .select("group", "key", "n", F.coalesce("component", "key").alias("class")))
+
+    def blocks(count: str, grams: str) -> Column:
+        return F.ceil(F.greatest(F.col(count) / BLOCK_SETS, F.col(grams) / BLOCK_GRAMS, F.least(F.lit(BLOCKS), F.col(count) / 32)))
+
+    sizes = (members.groupBy("group", "class").agg(F.count(F.lit(1)).alias("count"), F.sum("n").alias("grams"))
+             .groupBy("group").agg(F.max(F.struct("count", "class", "grams")).alias("main"),
+                                   F.sum("count").alias("count"), F.sum("grams").alias("grams"))
+             .select("group", F.col("main.class").alias("main"), blocks("main.count", "main.grams").alias("main_blocks"),
+                     (F.col("count") - F.col("main.count")).alias("count"), (F.col("grams") - F.col("main.grams")).alias("grams"))
+             .filter("count > 0").withColumn("blocks", blocks("count", "grams")))
+    connected = F.col("class") == F.col("main")
+    place = F.xxhash64("key")
+    dealt = members.join(sizes.drop("count", "grams"), "group").select(
+        "group", "key", "class",
+        F.when(connected, F.col("blocks") + F.pmod(place, "main_blocks")).otherwise(F.pmod(place, "blocks")).alias("block"),
+        F.when(connected, F.col("blocks")).otherwise(F.col("blocks") + F.col("main_blocks")).alias("partners"))
+    met = dealt.join(named_sets(sets, members.select("key"), "grams"), "key").withColumn(
+        "partner", F.explode(F.sequence(F.lit(0).cast("long"), F.col("partners") - 1)))
+    return (met.select("group", F.least("block", "partner").alias("low"), F.greatest("block", "partner").alias("high"),
+                       "block", "key", "class", "grams")
+            .groupBy("group", "low", "high").applyInArrow(joining_links, "a long, b long"))
+
+
 def _pairs(members: Column, first: int, stop: int) -> Column:
     """Pairs of the members numbered first to stop - 1 with all later ones."""
     pivots = F.sequence(F.lit(first + 1), F.least(F.lit(stop), F.size(members) - 1))
@@ -323,9 +398,11 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
 
     Documents with equal sets are one candidate. In every group that shares a
     signature all members are first compared with one of them. Only groups
-    that this leaves in several components go on, with four times as many
-    members compared with the rest each time, and pairs that are connected by
-    then are skipped. So a large group of copies costs one comparison each.
+    that this leaves in several components go on. In small ones, four times as
+    many members are compared with the rest each time, and pairs that are
+    connected by then are skipped. Large ones are compared in blocks. So a
+    large group of copies costs one comparison each, and one whose members
+    stay apart takes time for all its pairs, but never holds them.
     """
     work = Workspace(docs.sparkSession, "near-dedup")
     groups = candidate_groups(docs, text_col, frequent_shingles(docs, text_col))
@@ -337,17 +414,21 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     sets = work.save(described.filter("grams is not null").drop("id").dropDuplicates(["key"]))
     described = work.save(described.select("id", "key", "n"))
     raw.remove()
-    links = classes = None
+    links = classes = large = None
     first, stop = 0, 1
     pending = groups
     while not pending.isEmpty():
-        pairs = pending.select(F.explode(_pairs(F.col("members"), first, stop)).alias("p")).select(
+        paired = pending if classes is None else pending.filter(F.size("members") <= PAIRED)
+        pairs = paired.select(F.explode(_pairs(F.col("members"), first, stop)).alias("p")).select(
             F.least("p.a", "p.b").alias("a"), F.greatest("p.a", "p.b").alias("b")).distinct()
         if classes is not None:
             for side in "ab":
                 pairs = pairs.join(classes.select(F.col("node").alias(side), F.col("component").alias(f"in_{side}")), side, "left")
             pairs = pairs.filter(F.coalesce("in_a", "a") != F.coalesce("in_b", "b")).select("a", "b")
         found = work.save(verified(work.save(pairs), sets, work))
+        if large is not None:
+            found = found.union(work.save(linked_in_blocks(large, classes, sets, work)))
+            large = None
         links = found if links is None else links.union(found)
         classes = components(links, work)
         first, stop = stop, 4 * stop
@@ -357,6 +438,9 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
                  .agg(F.min(F.coalesce("component", "node")).alias("low"), F.max(F.coalesce("component", "node")).alias("high"))
                  .filter("low < high"))
         pending = work.save(pending.join(apart.select("group"), "group", "left_semi"))
+        if first == 1:
+            large, groups = pending.filter(F.size("members") > PAIRED), groups.filter(F.size("members") <= PAIRED)
+            large = None if large.isEmpty() else large
     if classes is None:
         classes = described.select(F.col("key").alias("node"), F.col("key").alias("component")).limit(0)
     joined = described.select("id", "key", "n").join(classes, F.col("key") == F.col("node"), "left").select(

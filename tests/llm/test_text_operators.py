@@ -3,6 +3,7 @@
 import hashlib
 import os
 import re
+from itertools import combinations
 
 import pytest
 import tiktoken
@@ -80,6 +81,21 @@ def test_near_duplicates(docs):
     assert group[2] == 0
 
 
+def test_near_duplicates_of_one_template(spark):
+    """Made-up form letters with two words filled in: similar only if both are at the same places."""
+    places = list(combinations(range(5, 100, 10), 2))
+    rows, first = [], {}
+    for i in range(6000):
+        text = [f"t{n}" for n in range(104)]
+        at = places[i * 7919 % len(places)]
+        for n in at:
+            text[n] = f"name{i}at{n}"
+        rows.append((i, " ".join(text)))
+        first.setdefault(at, i)
+    got = near_dedup.near_duplicates(spark.createDataFrame(rows, "doc_id long, text string").repartition(4)).collect()
+    assert {row["doc_id"]: row["component_id"] for row in got} == {i: first[places[i * 7919 % len(places)]] for i in range(6000)}
+
+
 def test_repeated_passages(docs):
     seen, expected, left = set(), {}, {}
     for i, text in sorted(texts_of(docs).items()):
