@@ -8,7 +8,6 @@ from __future__ import annotations
 import hashlib
 from collections.abc import Iterator
 
-import numpy as np
 import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -63,16 +62,17 @@ def exact_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "t
 def drop_ids(docs: DataFrame, dropped: DataFrame, id_col: str = "doc_id") -> DataFrame:
     """The rows of ``docs``, unchanged, whose id is not in the first column of ``dropped``.
 
-    Ids are whole numbers; rows without one stay. A filter of the dropped ids
-    lets most rows through where they are, and only possible hits are joined.
+    Ids are whole numbers; rows without one stay. A filter of the dropped ids'
+    hashes lets most rows through where they are, and only possible hits are joined.
     """
     dropped = dropped.select(F.col(dropped.columns[0]).cast("long").alias("dropped_id"))
-    bloom = BlockedBloom.of_column(dropped)
+    bloom = BlockedBloom.of_column(dropped.select(F.xxhash64("dropped_id")))
 
     @F.pandas_udf("boolean")
-    def possible(ids: pd.Series) -> pd.Series:
-        return pd.Series(bloom.test(ids.fillna(0).to_numpy(np.int64)) & ids.notna().to_numpy(), index=ids.index)
+    def possible(hashes: pd.Series) -> pd.Series:
+        return pd.Series(bloom.test(hashes.to_numpy()), index=hashes.index)
 
-    hit = possible(docs[id_col].cast("long"))
+    # The hash of a null is a number too, so no batch turns into inexact doubles.
+    hit = possible(F.xxhash64(docs[id_col].cast("long")))
     doubtful = docs.filter(hit)
     return docs.filter(~hit).union(doubtful.join(dropped, doubtful[id_col] == dropped["dropped_id"], "left_anti"))

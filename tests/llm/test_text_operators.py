@@ -65,6 +65,13 @@ def test_exact_duplicates(docs):
             assert row["text_sha256"] == hashlib.sha256(texts[row["doc_id"]]).hexdigest()
 
 
+def test_drop_large_ids_beside_a_null(spark):
+    ids = [(1 << 60) + 2 * i + 1 for i in range(50)]
+    docs = spark.createDataFrame([(None, "x"), *((i, "x") for i in ids)], "doc_id long, text string").coalesce(1)
+    left = exact_dedup.drop_ids(docs, spark.createDataFrame([(i,) for i in ids[10:]], "doc_id long"))
+    assert {row["doc_id"] for row in left.collect()} == {None, *ids[:10]}
+
+
 def test_near_duplicates(docs):
     sets = {}
     for i, text in texts_of(docs).items():
