@@ -1,6 +1,7 @@
 """Web archives, address rules, vector search and the toxicity classifiers on small rows."""
 
 import hashlib
+import math
 
 import numpy as np
 from pyspark.sql import functions as F
@@ -54,6 +55,23 @@ def test_top_k_equals_brute_force(spark):
     assert {tuple(row) for row in got.collect()} == expected
 
 
+def test_top_k_of_large_components(spark):
+    random = np.random.default_rng(6)
+    vectors = {i: (random.normal(size=4) * 1e5).round().tolist() for i in range(40)}
+    table = spark.createDataFrame([*vectors.items()], "vec_id long, embedding array<double>")
+    whole = {i: [1024 * int(x) for x in v] for i, v in vectors.items()}
+
+    def nearest(whole):
+        best = sorted((-sum(a * b for a, b in zip(whole[0], v)), i) for i, v in whole.items() if i)[:5]
+        return [(0, rank, i, -score) for rank, (score, i) in enumerate(best, 1)]
+
+    assert sorted(map(tuple, top_k.top_k(table, F.col("vec_id") == 0, k=5).collect())) == nearest(whole)
+    # Only the vector that is too long for exact scores is cut.
+    longer = table.union(spark.createDataFrame([(40, [1e30, 0.0, 0.0, -1e30])], table.schema))
+    most = math.isqrt((1 << 59) // 4)
+    assert sorted(map(tuple, top_k.top_k(longer, F.col("vec_id") == 0, k=5).collect())) == nearest(whole | {40: [most, 0, 0, -most]})
+
+
 def test_toxicity_on_unseen_documents(spark):
     """Made-up labels: documents with a made-up rude word are toxic."""
     random = np.random.default_rng(3)
