@@ -4,10 +4,11 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from stocktake.llm import bpe, exact_dedup, near_dedup, packing, suffix_dedup, top_k, toxicity, url_filter, warc
+from stocktake.llm import (bpe, exact_dedup, filter_audit, line_dedup, merkle, near_dedup, packing, suffix_dedup, top_k,
+                           toxicity, url_filter, warc)
 
 #: Web addresses to judge by: host, path and verdict.
 URL_RULES = [
@@ -80,3 +81,28 @@ def near_duplicates(spark: SparkSession, tables_dir: str) -> DataFrame:
 def repeated_passages(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The passages of every document that repeat an earlier one."""
     return suffix_dedup.repeated_passages(_table(spark, tables_dir, "documents"))
+
+
+def filter_interactions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What every quality filter removes from each source, in every order of the filters."""
+    return filter_audit.filter_interactions(_table(spark, tables_dir, "documents"), _table(spark, tables_dir, "labels"))
+
+
+def document_manifest(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The manifest of all documents, tried on copies of which about a seventh are altered."""
+    docs = _table(spark, tables_dir, "documents")
+
+    def leaf(n_chars: Column) -> Column:
+        return merkle.leaf_digest(F.col("doc_id"), F.col("source"), F.col("lang"), n_chars, F.col("text"))
+
+    altered = F.crc32(F.col("doc_id").cast("string")) % 7 == 0
+    one_more = F.col("n_chars").cast("decimal(20,0)") + 1
+    leaves = docs.select(F.col("lang").alias("group"), F.col("doc_id").alias("id"), leaf(F.col("n_chars")).alias("digest"),
+                         F.when(altered, leaf(one_more)).alias("claim"))
+    return merkle.checked(leaves).withColumnRenamed("id", "doc_id")
+
+
+def shared_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every document without the lines that it shares with later ones."""
+    kept = line_dedup.dedup_lines(_table(spark, tables_dir, "documents"))
+    return kept.select("doc_id", "n_lines", "n_dropped", F.sha2("text", 256).alias("kept_sha256"))
