@@ -45,6 +45,9 @@ REPORT_HEADERS = {
     "cycle2_audit": "Cycle2棚卸し名",
 }
 
+# CSV headers of the saved bin list.
+BIN_LIST_HEADERS = {"bin": "name", "bin_type": "descriptorName", "slot_count": "partitionNumber", "stow_time": "stowDateTime"}
+
 # Operator-facing CSV headers of the next task list.
 TASK_HEADERS = {"task_name": "棚卸し作業名", "bin": "Bin"}
 

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from stocktake.functions.text import strip_ws
 
-_NUMBER = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?$"
+_NUMBER = r"^[+-]?[0-9]+(\.[0-9]+)?$"
 
 
 def zero_fill(col: Column) -> Column:
@@ -23,7 +23,7 @@ def slot_count(length: Column | str, width: Column | str) -> Column:
 
 
 def parse_number(col: Column | str) -> Column:
-    """A decimal number written as text ('12', '12.0', '-3.5'); else null."""
+    """A number written as text in digits, perhaps with a sign and a fraction ('12', '-3.5'); else null."""
     c = strip_ws(col)
     return F.when(c.rlike(_NUMBER), c.try_cast("double"))
 

@@ -42,13 +42,15 @@ def task_name(run_at: Column, task_no: Column | str, zone: str) -> Column:
     return F.format_string("Audit_%s_%02d", local_stamp(run_at, zone), _col(task_no))
 
 
-def parse_instant(text: Column | str) -> Column:
+def parse_instant(text: Column | str, strict: bool = False) -> Column:
     """The instant a text time stands for, or null when it cannot be read.
 
     Accepted: ``yyyy-MM-dd`` then ``T`` or a space then ``HH:mm:ss`` with an
     optional fraction and an optional ``Z`` or ``+hh:mm``/``-hh:mm`` offset;
     and ``yyyy/MM/dd HH:mm:ss``. Text without an offset is UTC. Outer white
-    space is ignored; impossible dates give null, never an error.
+    space is ignored; impossible dates give null, never an error. With
+    ``strict``, only a null text gives null, and one that cannot be read stops the
+    job with an error that quotes it.
     """
     t = strip_ws(text)
     iso_offset = F.regexp_extract(t, _ISO, 5)
@@ -61,4 +63,8 @@ def parse_instant(text: Column | str) -> Column:
         F.lit("-"), F.regexp_extract(t, _SLASH, 3), F.lit(" "),
         F.regexp_extract(t, _SLASH, 4), F.lit(".000000+00:00"))
     canonical = F.when(t.rlike(_ISO), iso).when(t.rlike(_SLASH), slash)
-    return F.try_to_timestamp(canonical, F.lit(_CANONICAL))
+    instant = F.try_to_timestamp(canonical, F.lit(_CANONICAL))
+    if not strict:
+        return instant
+    unreadable = F.raise_error(F.concat(F.lit("unreadable time: '"), _col(text), F.lit("'"))).cast("timestamp")
+    return F.when(_col(text).isNotNull(), F.coalesce(instant, unreadable))

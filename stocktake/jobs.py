@@ -312,6 +312,12 @@ def miscounts_by_idle_days(spark: SparkSession, tables_dir: str) -> DataFrame:
                                      SETTINGS.site, SETTINGS.zone)
 
 
+def stock_at_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The stock each bin held when its past audits were created."""
+    t = _tables(spark, tables_dir)
+    return au.stock_at_audits(t.audit_lines, t.audits, t.stock_history)
+
+
 def baseline_drift(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Stock at the campaign start against current stock, per bin."""
     t = _tables(spark, tables_dir)
@@ -544,6 +550,24 @@ def resume_payload_publish(spark: SparkSession, tables_dir: str) -> DataFrame:
     return pending
 
 
+def staged_planning_run(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Audit documents planned in four stages that only share saved files."""
+    from stocktake.plans import staged
+    t = _tables(spark, tables_dir)
+    folder = output_dir(spark, "staged_run", tables_dir)
+    staged.save_bin_list(t, SETTINGS, f"{folder}/bin_list.csv")
+    staged.save_report(t, SETTINGS, f"{folder}/bin_list.csv", f"{folder}/per_bin_report.csv")
+    staged.save_tasks(spark, t.audit_groups, PLAN, f"{folder}/per_bin_report.csv", f"{folder}/next_tasks.csv")
+    return staged.save_payloads(spark, f"{folder}/next_tasks.csv", f"{folder}/outbox")
+
+
+def campaign_rollover(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The running campaign closed and the next one begun: missed cycles and first ranks."""
+    from stocktake.plans.rollover import campaign_rollover as rollover
+    folder = output_dir(spark, "rollover", tables_dir)
+    return _written(spark, rollover(spark, _tables(spark, tables_dir), SETTINGS, PLAN, folder), f"{folder}/bins")
+
+
 def publish_saved_plan(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Documents of the saved, corrected tasks that do not exist as audits yet."""
     from stocktake.sinks.files import publish_payloads

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from stocktake.config import ONGOING_STATUSES
 from stocktake.functions import local_date, parse_instant, parse_number
-from stocktake.operators.ordinal import with_ordinal
+from stocktake.operators.stock import stock_at
 
 
 def campaign_audits(audits: DataFrame, campaign_start: datetime | None) -> DataFrame:
@@ -107,6 +107,17 @@ def audit_coverage_daily(visits: DataFrame, zone: str) -> DataFrame:
                  F.count_distinct("audit_name").alias("audits")))
 
 
+def stock_at_audits(audit_lines: DataFrame, audits: DataFrame, history: DataFrame) -> DataFrame:
+    """The stock of each audited bin when its audit was created, whatever the audit's type, status and campaign.
+
+    Of several audits with one name, the newest counts. Nothing that happened
+    after the audit was created changes a row.
+    """
+    created = audits.groupBy(F.col("name").alias("audit_name")).agg(F.max("create_time").alias("at"))
+    visits = audit_lines.select("audit_name", F.col("audit_container_name").alias("bin")).distinct()
+    return stock_at(visits.join(created, "audit_name"), history).withColumnRenamed("at", "create_time")
+
+
 def compared_lines(audit_lines: DataFrame, counted: DataFrame) -> DataFrame:
     """Distinct counted lines where system and first observed quantity are numbers."""
     lines = counted_lines(audit_lines, counted).distinct()

@@ -56,9 +56,13 @@ def latest_movement(touches: DataFrame) -> DataFrame:
 
 def attach_last_movement(bins: DataFrame, stows: DataFrame, moves: DataFrame, zone: str) -> DataFrame:
     """Adds ``stow_time``, ``movement_time``, ``last_activity`` and its local date."""
-    joined = bins.join(stows, ["site", "bin"], "left").join(moves, "bin", "left")
-    activity = F.greatest("stow_time", "movement_time")
-    return (joined.withColumn("last_activity", activity)
+    return with_last_activity(bins.join(stows, ["site", "bin"], "left"), moves, zone)
+
+
+def with_last_activity(stowed: DataFrame, moves: DataFrame, zone: str) -> DataFrame:
+    """As ``attach_last_movement``, for bins that have their ``stow_time`` already."""
+    return (stowed.join(moves, "bin", "left")
+            .withColumn("last_activity", F.greatest("stow_time", "movement_time"))
             .withColumn("last_movement_date", local_date("last_activity", zone)))
 
 

@@ -36,6 +36,13 @@ def check_group(groups: DataFrame, group: str) -> int:
     return cycles
 
 
+def check_cycle_numbers(groups: DataFrame) -> None:
+    """Fails if any group has a cycle count other than 1 or 2."""
+    wrong = groups.where(~F.coalesce(F.col("cycle_number").isin(1, 2), F.lit(False))).select("group_name").limit(1).collect()
+    if wrong:
+        raise ValueError(f"audit group {wrong[0][0]!r} needs a cycle_number of 1 or 2")
+
+
 def bins_in_group(report: DataFrame, groups: DataFrame, group: str | None) -> DataFrame:
     """Report rows whose type is exactly one of the group's types, with its cycle count."""
     types = bounded_broadcast(group_types(groups, group))
@@ -138,9 +145,7 @@ def all_groups_plan(report: DataFrame, groups: DataFrame, plan: PlanSettings) ->
     applies before the shuffle, so the largest group sends at most
     ``n_bins`` rows per partition.
     """
-    wrong = groups.where(~F.coalesce(F.col("cycle_number").isin(1, 2), F.lit(False))).select("group_name").limit(1).collect()
-    if wrong:
-        raise ValueError(f"audit group {wrong[0][0]!r} needs a cycle_number of 1 or 2")
+    check_cycle_numbers(groups)
     eligible = eligible_bins(bins_in_group(report, groups, None))
     rank = F.row_number().over(Window.partitionBy("group_name").orderBy(*priority()))
     selected = eligible.withColumn("priority_rank", rank).where(F.col("priority_rank") <= plan.n_bins)

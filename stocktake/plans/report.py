@@ -43,8 +43,12 @@ def movement_report(tables: WarehouseTables, site: str | None, zone: str,
     """
     stock = stock if stock is not None else stock_report(tables, site)
     stows = mv.latest_stow(tables.container_transactions, site)
-    moves = mv.latest_movement(mv.bin_touches(mv.stock_movements(tables.inventory_transactions)))
-    return mv.attach_last_movement(stock, stows, moves, zone)
+    return mv.attach_last_movement(stock, stows, latest_movements(tables), zone)
+
+
+def latest_movements(tables: WarehouseTables) -> DataFrame:
+    """The latest counted stock movement of every container."""
+    return mv.latest_movement(mv.bin_touches(mv.stock_movements(tables.inventory_transactions)))
 
 
 def campaign_visits(tables: WarehouseTables, settings: AuditSettings,
@@ -60,13 +64,16 @@ def audit_cycle_columns(tables: WarehouseTables, settings: AuditSettings,
     return au.cycle_columns(campaign_visits(tables, settings, start), settings.zone)
 
 
+def with_cycles(moved: DataFrame, tables: WarehouseTables, settings: AuditSettings) -> DataFrame:
+    """A movement report with the campaign's cycle columns, all other columns kept."""
+    return moved.join(audit_cycle_columns(tables, settings, start_of_campaign(tables, settings)), "bin", "left")
+
+
 def report_with_site(tables: WarehouseTables, settings: AuditSettings,
                      site: str | None) -> DataFrame:
     """The full report keyed by ``(site, bin)``; ``site=None`` covers every site."""
-    start = start_of_campaign(tables, settings)
     moved = movement_report(tables, site, settings.zone)
-    cycles = audit_cycle_columns(tables, settings, start)
-    return moved.join(cycles, "bin", "left").select("site", *REPORT_COLUMNS)
+    return with_cycles(moved, tables, settings).select("site", *REPORT_COLUMNS)
 
 
 def per_bin_report(tables: WarehouseTables, settings: AuditSettings) -> DataFrame:

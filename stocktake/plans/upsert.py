@@ -6,12 +6,14 @@ merge can combine old and new facts exactly: latest times by ``greatest``
 and cycles by re-ranking the saved two visits together with the new ones.
 It keeps them for every container, also those that are no SKU bins of the site
 yet, so that a bin listed later has its whole history.
-Each merge writes a new version of the table and then the cut-off it covers.
+Each merge writes a new version of the table and then the cut-off and the
+campaign it covers. When a new campaign has begun since, the saved cycles are void
+and all audits of the new campaign are read.
 """
 
 from __future__ import annotations
 
-from datetime import datetime
+from datetime import datetime, timedelta, timezone
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -23,6 +25,8 @@ from stocktake.operators import movements as mv
 from stocktake.plans import report as rp
 from stocktake.sources.tables import WarehouseTables
 
+CUTOFFS = "version int, cutoff timestamp, campaign_start timestamp"
+EPOCH = datetime(1970, 1, 1, tzinfo=timezone.utc)
 STATE_COLUMNS = ["bin", "bin_type", "slot_count", "line_count", "total_pieces", "stow_time",
                  "movement_time", "cycle1_audit", "cycle1_time", "cycle2_audit", "cycle2_time", "listed"]
 
@@ -47,28 +51,24 @@ def _top_two(visits: DataFrame) -> DataFrame:
         pick(2, "audit_name").alias("cycle2_audit"), pick(2, "audit_time").alias("cycle2_time"))
 
 
-def _delta_facts(tables: WarehouseTables, settings: AuditSettings, start: datetime | None):
-    stows = mv.latest_stow(tables.container_transactions, settings.site).select("bin", "stow_time")
-    moves = mv.latest_movement(mv.bin_touches(mv.stock_movements(tables.inventory_transactions)))
-    visits = rp.campaign_visits(tables, settings, start)
-    return stows, moves, visits
-
-
 def merge_report(current: WarehouseTables, saved: DataFrame | None, delta: WarehouseTables,
-                 settings: AuditSettings, start: datetime | None) -> DataFrame:
+                 settings: AuditSettings, start: datetime | None, same_campaign: bool = True) -> DataFrame:
     """The new saved state: current bins and stock, old facts merged with ``delta``'s.
 
     ``listed`` marks the current SKU bins; the other rows only keep facts.
-    Merging the same delta twice gives the same state.
+    Merging the same delta twice gives the same state. Saved cycles count only
+    if they are of the ``same_campaign``.
     """
     bins = rp.stock_report(current, settings.site).select(
         "bin", "bin_type", "slot_count", "line_count", "total_pieces")
-    stows, moves, visits = _delta_facts(delta, settings, start)
+    stows = mv.latest_stow(delta.container_transactions, settings.site).select("bin", "stow_time")
+    moves = rp.latest_movements(delta)
+    visits = rp.campaign_visits(delta if same_campaign else current, settings, start)
     if saved is not None:
         old = saved.select("bin", "stow_time", "movement_time")
         stows = stows.unionByName(old.select("bin", "stow_time"))
         moves = moves.unionByName(old.select(F.col("bin"), "movement_time"))
-        kept = saved.select("bin", F.inline(F.array(
+        kept = saved.where(F.lit(same_campaign)).select("bin", F.inline(F.array(
             F.struct(F.col("cycle1_audit").alias("audit_name"), F.col("cycle1_time").alias("audit_time")),
             F.struct(F.col("cycle2_audit").alias("audit_name"), F.col("cycle2_time").alias("audit_time")))))
         visits = visits.unionByName(kept.where(F.col("audit_name").isNotNull()))
@@ -109,14 +109,15 @@ class SavedReport:
             raise
         return row[0] or 0
 
-    def cutoff(self) -> datetime | None:
+    def covered(self) -> tuple[datetime | None, datetime | None]:
+        """The cut-off of the saved facts and the start of the campaign they belong to."""
         v = self.latest_version()
         if not v:
-            return None
-        rows = (self.spark.read.parquet(f"{self.path}/cutoffs").where(F.col("version") == v)
-                .select(F.unix_micros("cutoff").alias("us")).first())
-        from datetime import timezone
-        return datetime.fromtimestamp(rows["us"] / 1e6, tz=timezone.utc)
+            return None, None
+        row = (self.spark.read.schema(CUTOFFS).parquet(f"{self.path}/cutoffs").where(F.col("version") == v)
+               .select(F.unix_micros("cutoff"), F.unix_micros("campaign_start")).first())
+        cutoff, start = (None if us is None else EPOCH + timedelta(microseconds=us) for us in row)
+        return cutoff, start
 
     def state(self) -> DataFrame | None:
         v = self.latest_version()
@@ -124,15 +125,14 @@ class SavedReport:
             return None
         return self.spark.read.parquet(f"{self.path}/state/version={v}")
 
-    def commit(self, state: DataFrame, cutoff: datetime) -> int:
-        """Writes ``state`` as the next version, then records its cut-off.
+    def commit(self, state: DataFrame, cutoff: datetime, start: datetime | None) -> int:
+        """Writes ``state`` as the next version, then records what it covers.
 
         A retry after a stop between the two replaces the unrecorded version.
         """
         v = self.latest_version() + 1
         state.write.mode("overwrite").parquet(f"{self.path}/state/version={v}")
-        self.spark.range(1).select(F.lit(v).alias("version"), F.lit(cutoff).alias("cutoff")).write.mode(
-            "append").parquet(f"{self.path}/cutoffs")
+        self.spark.createDataFrame([(v, cutoff, start)], CUTOFFS).write.mode("append").parquet(f"{self.path}/cutoffs")
         return v
 
 
@@ -141,17 +141,17 @@ def save_report(spark: SparkSession, tables: WarehouseTables, settings: AuditSet
     """Builds the saved report from the facts recorded up to ``cutoff``."""
     start = rp.start_of_campaign(tables, settings)
     state = merge_report(tables, None, split_at(tables, cutoff, after=False), settings, start)
-    SavedReport(spark, path).commit(state, cutoff)
+    SavedReport(spark, path).commit(state, cutoff, start)
 
 
 def upsert_report(spark: SparkSession, tables: WarehouseTables, settings: AuditSettings,
                   path: str, new_cutoff: datetime) -> DataFrame:
     """Merges the facts recorded after the saved cut-off; returns the ten report columns."""
     saved = SavedReport(spark, path)
-    cutoff = saved.cutoff()
+    cutoff, saved_start = saved.covered()
     if cutoff is None:
         raise ValueError(f"no saved report in {path}")
     start = rp.start_of_campaign(tables, settings)
-    state = merge_report(tables, saved.state(), split_at(tables, cutoff, after=True), settings, start)
-    saved.commit(state, new_cutoff)
+    state = merge_report(tables, saved.state(), split_at(tables, cutoff, after=True), settings, start, start == saved_start)
+    saved.commit(state, new_cutoff, start)
     return _visible(saved.state(), settings.zone)

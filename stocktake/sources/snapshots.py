@@ -2,9 +2,13 @@
 
 from __future__ import annotations
 
+import re
+from collections.abc import Callable
 from datetime import datetime, timezone
+from urllib.parse import urlsplit
 
-from pyspark.sql import DataFrame
+from pyspark.errors import AnalysisException
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stocktake.config import BASELINE_PREFIX, BASELINE_SUFFIX
@@ -15,6 +19,37 @@ _STAMPED = ("^" + BASELINE_PREFIX
             + BASELINE_SUFFIX.replace(".", r"\.") + "$")
 
 
+LISTING = "file_name string, size_bytes long, modified_time timestamp"
+
+
+def _listing(spark: SparkSession, load: Callable[[], DataFrame]) -> DataFrame:
+    """What ``load`` reads, or an empty listing if its folder does not exist yet."""
+    try:
+        return load()
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return spark.createDataFrame([], LISTING)
+
+
+def snapshot_files(spark: SparkSession, folder: str) -> DataFrame:
+    """``(file_name, size_bytes, modified_time)`` of the files in a folder, read from the folder itself.
+
+    A table that Spark wrote as several files is listed as one, by the name of
+    its folder. Contents are not read. A folder that does not exist is empty.
+    """
+    inside = re.escape(urlsplit(folder).path.rstrip("/")) + "/([^/]+)"
+    return _listing(spark, lambda: (
+        spark.read.format("binaryFile").option("recursiveFileLookup", True).load(folder)
+        .groupBy(F.regexp_extract("path", inside, 1).alias("file_name"))
+        .agg(F.sum("length").alias("size_bytes"), F.max("modificationTime").alias("modified_time"))))
+
+
+def recorded_snapshots(spark: SparkSession, out_dir: str) -> DataFrame:
+    """The baselines that planning runs have completely written to ``out_dir``."""
+    return _listing(spark, lambda: spark.read.parquet(f"{out_dir}/snapshot_listing"))
+
+
 def campaign_start(listing: DataFrame, zone: str) -> DataFrame:
     """One row ``(baseline_name, campaign_start)`` from a snapshot listing.
 
