@@ -23,6 +23,20 @@ def read_bytes(address: str) -> bytes:
         return source.read()
 
 
+#: Session setting that bounds the Arrow batches which Python tasks get, and the bound for tasks that read texts.
+BATCH_SETTING, BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch", 4 << 20
+
+
+def bound_batches(spark: SparkSession) -> None:
+    """Hands texts to Python tasks a few megabytes at a time, unless the session has a bound of its own.
+
+    A worker keeps about four times the largest batch it ever read, and an
+    executor several workers, so Spark's 64 MB add up.
+    """
+    if BATCH_SETTING not in spark.conf.getAll:
+        spark.conf.set(BATCH_SETTING, str(BATCH_BYTES))
+
+
 class Workspace:
     """Intermediate tables of one run in the shared folder, removed together when it is done."""
 

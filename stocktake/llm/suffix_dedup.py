@@ -24,6 +24,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from stocktake.llm.near_dedup import _BYTES, _POWERS, mix
+from stocktake.llm.store import bound_batches
 from stocktake.session import saved
 
 #: Bytes of a repeated string, and of the anchor inside it.
@@ -33,17 +34,22 @@ REACH = LENGTH - ANCHOR  # how far before its anchor a string may start
 TABLE_BITS = 28
 #: Text handled at a time, and text whose suffixes or spans meet in one group, in bytes.
 CHUNK_BYTES, GROUP_BYTES = 1_500_000, 12_000_000
+#: Different suffixes that are looked at together, or more if they have the same anchor.
+CONTEXTS = 4096
+NONE = np.iinfo(np.int64).max
 SPANS = "target long, docs binary, starts binary, stops binary"
 
 
-def anchors(data: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+def anchors(data: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
     """Positions and hashes of the anchors of all windows inside the documents.
 
-    Documents lie one after the other in ``data``, the last bound is its end.
+    The windows of one anchor follow each other; where the first of them starts
+    and the last one ends comes third and fourth. Documents lie one after the
+    other in ``data``, the last bound is its end.
     """
     n = len(data)
     if n < LENGTH:
-        return np.empty(0, np.int64), np.empty(0, np.uint64)
+        return np.empty(0, np.int64), np.empty(0, np.uint64), np.empty(0, np.int64), np.empty(0, np.int64)
     with np.errstate(over="ignore"):
         up, down = _POWERS(n)
         sums = np.zeros(n + 1, np.uint64)
@@ -62,21 +68,38 @@ def anchors(data: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarra
     for end in bounds[1:-1].tolist():
         inside[max(0, end - LENGTH + 1):end] = False
     at = (least[inside] & np.uint64((1 << 32) - 1)).astype(np.int64)
-    at = at[np.append(True, at[1:] != at[:-1])[:len(at)]]
-    return at, hashes[at]
+    window = np.flatnonzero(inside)
+    new = np.flatnonzero(np.append(True, at[1:] != at[:-1])[:len(at)])
+    first, last = window[new], window[np.append(new[1:], len(at))[:len(new)] - 1]
+    return at[new], hashes[at[new]], first, last + LENGTH
 
 
-def _chunks(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray, np.ndarray]]:
-    """Ids, bytes, document bounds, anchor positions and hashes, a few megabytes at a time."""
+def _chunks(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[np.ndarray, ...]]:
+    """Ids, where each piece starts in its document, bytes, piece bounds, and what ``anchors`` finds.
+
+    A chunk holds at most ``CHUNK_BYTES``. Longer texts are cut into pieces that
+    overlap, so that every string of ``LENGTH`` bytes lies whole in one of them.
+    """
+    def chunk(pieces: list[tuple[int, int, bytes]]) -> tuple:
+        ids, starts, texts = zip(*pieces)
+        data = np.frombuffer(b"".join(texts), np.uint8)
+        bounds = np.cumsum([0, *map(len, texts)])
+        return np.array(ids, np.int64), np.array(starts, np.int64), data, bounds, *anchors(data, bounds)
+
+    step = CHUNK_BYTES - LENGTH
     for batch in batches:
-        ids = batch.column(0).to_numpy(zero_copy_only=False)
-        texts = [text or b"" for text in batch.column(1).cast(pa.binary()).to_pylist()]
-        chunk = np.cumsum([0, *map(len, texts)])[:-1] // CHUNK_BYTES
-        for part in np.unique(chunk).tolist():
-            a, b = np.searchsorted(chunk, [part, part + 1]).tolist()
-            data = np.frombuffer(b"".join(texts[a:b]), np.uint8)
-            bounds = np.cumsum([0, *map(len, texts[a:b])])
-            yield ids[a:b], data, bounds, *anchors(data, bounds)
+        pieces, held = [], 0
+        for i, value in zip(batch.column(0).to_pylist(), batch.column(1).cast(pa.binary())):
+            text = value.as_py() or b""
+            for start in range(0, max(1, len(text) - LENGTH + 1), step):
+                piece = text[start:start + step + LENGTH - 1]
+                if pieces and held + len(piece) > CHUNK_BYTES:
+                    yield chunk(pieces)
+                    pieces, held = [], 0
+                pieces.append((i, start, piece))
+                held += len(piece)
+        if pieces:
+            yield chunk(pieces)
 
 
 def shared_anchors(docs: DataFrame, buckets: int) -> np.ndarray:
@@ -84,7 +107,7 @@ def shared_anchors(docs: DataFrame, buckets: int) -> np.ndarray:
     region = (1 << TABLE_BITS) // buckets
 
     def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for _, _, bounds, at, hashes in _chunks(batches):
+        for _, _, _, bounds, at, hashes, _, _ in _chunks(batches):
             owner = np.searchsorted(bounds, at, "right")
             order = np.lexsort((owner, hashes))
             hashes, owner = hashes[order], owner[order]
@@ -196,13 +219,13 @@ def repeated_spans(docs: DataFrame, table: np.ndarray, groups: int, targets: int
     buckets, region = len(table), 8 * table.shape[1]
 
     def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for ids, data, bounds, at, hashes in _chunks(batches):
+        for ids, starts, data, bounds, at, hashes, first, last in _chunks(batches):
             slot = (hashes >> np.uint64(32)).astype(np.int64) % region
             known = table[(hashes % np.uint64(buckets)).astype(np.int64), slot >> 3] >> (7 - (slot & 7)).astype(np.uint8) & 1
-            at, group = at[known > 0], (hashes[known > 0] // np.uint64(buckets) % np.uint64(groups)).astype(np.int64)
+            at, hashes, first, last = (x[known > 0] for x in (at, hashes, first, last))
+            group = (hashes // np.uint64(buckets) % np.uint64(groups)).astype(np.int64)
             owner = np.searchsorted(bounds, at, "right") - 1
-            before = np.minimum(at - bounds[owner], REACH)
-            after = np.minimum(bounds[owner + 1] - at, LENGTH)
+            before, after = at - first, last - at
             text = data.tobytes()
             # A suffix is followed by what stands before it, so equal ones have equal surroundings.
             suffixes = [text[i:i + m] + text[i - n:i] + bytes((m, n)) for i, n, m in zip(at.tolist(), before.tolist(), after.tolist())]
@@ -212,30 +235,50 @@ def repeated_spans(docs: DataFrame, table: np.ndarray, groups: int, targets: int
             cuts = np.flatnonzero(np.append(True, group[1:] != group[:-1])[:len(group)]).tolist() + [len(group)]
             for a, b in zip(cuts, cuts[1:]):
                 part = order[a:b]
-                rows.append((int(group[a]), *front_code([suffixes[i] for i in part]), ids[owner[part]].astype(np.int64).tobytes(),
-                             (at[part] - bounds[owner[part]]).tobytes()))
+                rows.append((int(group[a]), *front_code([suffixes[i] for i in part]), ids[owner[part]].tobytes(),
+                             (at[part] - bounds[owner[part]] + starts[owner[part]]).tobytes()))
             yield pa.RecordBatch.from_arrays([pa.array([row[c] for row in rows], pa.binary() if c else pa.int64()) for c in range(6)],
                                              ["bucket", "shared", "lengths", "rest", "docs", "positions"])
 
     def receive(table: pa.Table) -> pa.Table:
         runs = list(zip(*(table[name].to_pylist() for name in ("shared", "lengths", "rest"))))
-        docs, positions = ([np.frombuffer(x.as_py(), np.int64) for x in table[name]] for name in ("docs", "positions"))
-        source, context, contexts = [], [], []
-        last = -1
+        lengths = [len(shared) for shared, _, _ in runs]
+        docs, positions = (np.concatenate([np.frombuffer(x.as_py(), np.int64) for x in table[name]]) for name in ("docs", "positions"))
+        taken = np.cumsum([0, *lengths])[:-1]  # where each run goes on
+        rows, starts, stops = [], [], []
+        source, context, contexts, shares = [], [], [], []
+
+        def settle() -> None:
+            """Finds the spans of all suffixes merged since the last call."""
+            run = np.array(source, np.int64)
+            order = np.argsort(run, kind="stable")
+            sizes = np.bincount(run, minlength=len(runs))
+            row = np.empty(len(run), np.int64)
+            row[order] = np.arange(len(run)) + np.repeat(taken - np.cumsum(sizes) + sizes, sizes)
+            taken[:] += sizes
+            start, stop = spans(contexts, np.array(shares), np.array(context), docs[row], positions[row])
+            for kept, new in zip((rows, starts, stops), (row, start, stop)):
+                kept.append(new[stop > start])
+            for used in (source, context, contexts, shares):
+                used.clear()
+
+        last = b""
         for run, shared, suffix in merged(runs):
-            if last < 0 or shared < len(suffix) or shared < last:
+            if suffix != last:
+                # Equal anchors follow each other, so nothing is shared across their borders.
+                if len(contexts) >= CONTEXTS and shared < ANCHOR:
+                    settle()
                 contexts.append(suffix)
-            last = len(suffix)
+                shares.append(shared)
+                last = suffix
             source.append(run)
             context.append(len(contexts) - 1)
-        source, context = np.array(source, np.int64), np.array(context, np.int64)
-        order = np.argsort(np.argsort(source, kind="stable"), kind="stable")  # runs keep their order
-        doc, position = np.concatenate(docs)[order], np.concatenate(positions)[order]
-        start, stop = spans(contexts, context, doc, position)
-        found = np.flatnonzero(stop > start)
-        target = doc[found] % targets
-        found = found[np.argsort(target, kind="stable")]
-        target = np.sort(target)
+        settle()
+        row, start, stop = map(np.concatenate, (rows, starts, stops))
+        doc = docs[row]
+        target = doc % targets
+        found = np.argsort(target, kind="stable")
+        target = target[found]
         cuts = np.flatnonzero(np.append(True, target[1:] != target[:-1])[:len(target)]).tolist() + [len(target)]
         parts = [found[a:b] for a, b in zip(cuts, cuts[1:])]
         return pa.table([pa.array(target[cuts[:-1]]), *(pa.array([x[p].tobytes() for p in parts], pa.binary()) for x in (doc, start, stop))],
@@ -245,43 +288,43 @@ def repeated_spans(docs: DataFrame, table: np.ndarray, groups: int, targets: int
         "bucket").applyInArrow(receive, SPANS)
 
 
-def spans(contexts: list[bytes], context: np.ndarray, doc: np.ndarray, position: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+def spans(contexts: list[bytes], shares: np.ndarray, context: np.ndarray, doc: np.ndarray,
+          position: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """The repeated span around every anchor, empty if there is none.
 
-    All strings around one anchor overlap, so their union is one span.
+    ``contexts`` are the different suffixes in merged order and ``shares`` what
+    each has in common with the one before. A string of ``LENGTH`` bytes is some
+    bytes before an anchor and the rest from it on. Suffixes agree in the rest
+    if all between them share as much; sorting what stands before the anchors,
+    nearest byte first, tells the same of the other part. All strings around one
+    anchor overlap, so their union is one span.
     """
     after = np.array([c[-2] for c in contexts], np.int64)
     before = np.array([c[-1] for c in contexts], np.int64)
-    # Rows of REACH + LENGTH bytes with the anchor always in column REACH.
-    rows = np.zeros((len(contexts), REACH + LENGTH), np.uint8)
-    for i, (c, m, n) in enumerate(zip(contexts, after.tolist(), before.tolist())):
-        rows[i, REACH - n:REACH + m] = np.frombuffer(c[m:m + n] + c[:m], np.uint8)
-    least = np.full(len(contexts), np.iinfo(np.int64).max)
+    width = -(-REACH // 8) * 8
+    near = np.frombuffer(b"".join(c[c[-2]:-2][::-1].ljust(width, b"\0") for c in contexts), np.uint8).reshape(-1, width)
+    order = np.lexsort(near.view(">u8").T[::-1])
+    differ = near[order[1:]] != near[order[:-1]]
+    common = np.append(0, np.where(differ.any(axis=1), differ.argmax(axis=1), width))
+    least = np.full(len(contexts), NONE)
     np.minimum.at(least, context, doc)
-    with np.errstate(over="ignore"):
-        up, down = _POWERS(REACH + LENGTH + 1)
-        sums = np.zeros((len(rows), REACH + LENGTH + 1), np.uint64)
-        np.cumsum(_BYTES[rows] * up[:-1], axis=1, out=sums[:, 1:])
-        windows = mix((sums[:, LENGTH:] - sums[:, :-LENGTH]) * down[:REACH + 1])
-    column = np.arange(REACH + 1)
-    whole = (column >= REACH - before[:, None]) & (column + LENGTH <= REACH + after[:, None])
-    row, column = np.nonzero(whole)
-    windows = windows[row, column]
-    order = np.argsort(windows)
-    first = np.flatnonzero(np.append(True, windows[order][1:] != windows[order][:-1])[:len(order)])
-    earliest = np.full(whole.shape, np.iinfo(np.int64).max)
-    if len(order):
-        size = np.diff(np.append(first, len(order)))
-        earliest[row[order], column[order]] = np.repeat(np.minimum.reduceat(least[row[order]], first), size)
-    # Copies of a context in later documents repeat all of its strings; the first one what others hold.
-    start, stop = np.zeros(len(doc), np.int64), np.zeros(len(doc), np.int64)
-    for a in range(0, len(doc), 200_000):
-        part = slice(a, a + 200_000)
-        repeated = earliest[context[part]] < doc[part, None]
-        any_ = repeated.any(axis=1)
-        start[part] = np.where(any_, position[part] - REACH + repeated.argmax(axis=1), 0)
-        stop[part] = np.where(any_, position[part] - repeated[:, ::-1].argmax(axis=1) + LENGTH, 0)
-    return start, stop
+    start, stop = np.full(len(doc), -1), np.full(len(doc), -1)
+    left = np.empty(len(contexts), np.int64)
+    for back in range(REACH, -1, -1):
+        whole = np.flatnonzero((before >= back) & (after >= LENGTH - back))
+        if not len(whole):
+            continue
+        left[order] = np.cumsum(common < back)
+        alike = np.cumsum(shares < LENGTH - back) * (len(contexts) + 1) + left
+        whole = whole[np.argsort(alike[whole], kind="stable")]
+        first = np.flatnonzero(np.append(True, np.diff(alike[whole]) != 0))
+        earliest = np.full(len(contexts), NONE)
+        earliest[whole] = np.repeat(np.minimum.reduceat(least[whole], first), np.diff(np.append(first, len(whole))))
+        repeated = earliest[context] < doc
+        start[repeated & (start < 0)] = back
+        stop[repeated] = back
+    found = start >= 0
+    return np.where(found, position - start, 0), np.where(found, position - stop + LENGTH, 0)
 
 
 def _runs(starts: np.ndarray, stops: np.ndarray) -> tuple[list[tuple[int, int]], int]:
@@ -302,6 +345,7 @@ def _cut(text: bytes, runs: list[tuple[int, int]]) -> bytes:
 
 def _joined(docs: DataFrame, id_col: str, text_col: str, finish: Callable, schema: str | StructType) -> DataFrame:
     """Calls ``finish`` with a table of documents and the runs to cut from each."""
+    bound_batches(docs.sparkSession)
     texts = docs.filter(F.col(id_col).isNotNull()).select(F.col(id_col).cast("long").alias("id"), F.col(text_col).alias("text"))
     size = docs.agg(F.sum(F.octet_length(text_col))).first()[0] or 0
     shuffled = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))

@@ -19,6 +19,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from stocktake.llm.store import bound_batches
 from stocktake.session import saved
 
 WORD = re.compile(r"\w+")
@@ -133,6 +134,7 @@ def train_chain(docs: DataFrame, labels: DataFrame, categories: list[str],
     left out. Of several labels for one id the largest counts. A category
     without labelled documents has a probability of about zero everywhere.
     """
+    bound_batches(docs.sparkSession)
     usable = (labels.filter(F.col(id_col).isNotNull()).groupBy(F.col(id_col).alias("id"))
               .agg(*(F.max(F.col(c).cast("int")).alias(c) for c in categories)))
     chosen = None

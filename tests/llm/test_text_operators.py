@@ -173,3 +173,13 @@ def test_conversations_are_read_back(spark):
         assert got[c]["turns_sha256"] == hashlib.sha256(whole.encode()).hexdigest()
         assert (got[c]["n_turns"], got[c]["loss_chars"]) == (len(turns), len(learned))
         assert got[c]["loss_sha256"] == hashlib.sha256(learned.encode()).hexdigest()
+
+
+def test_passages_of_texts_longer_than_a_chunk(spark, words):
+    """Texts of several chunks, one of which repeats a passage across the border of two."""
+    size = suffix_dedup.CHUNK_BYTES
+    passage = " ".join(words)[:400]
+    first = "".join(f"{i:x}." for i in range(size // 4))[:size - 200] + passage + "!" + "".join(f"{i:o}," for i in range(size // 5))
+    second = "".join(f"{i}-" for i in range(size // 3))[:2 * size] + passage
+    rows = suffix_dedup.repeated_passages(spark.createDataFrame([(1, first), (2, second)], "doc_id long, text string")).collect()
+    assert {r["doc_id"]: (r["n_bytes"], r["n_removed"], r["n_spans"]) for r in rows} == {1: (len(first), 0, 0), 2: (len(second), 400, 1)}
