@@ -26,7 +26,7 @@ from pyspark.sql import functions as F
 from stocktake.llm.bloom import BlockedBloom
 from stocktake.llm.components import components
 from stocktake.llm.exact_dedup import LOWER
-from stocktake.llm.store import Workspace
+from stocktake.llm.store import Workspace, bound_batches
 from stocktake.session import saved
 
 WORDS = 5
@@ -176,7 +176,7 @@ def frequent_shingles(docs: DataFrame, text_col: str) -> np.ndarray:
 
 
 def candidate_groups(docs: DataFrame, text_col: str, frequent: np.ndarray) -> DataFrame:
-    """Distinct groups of set keys that share a signature, as arrays ``members``.
+    """Distinct groups of set keys that share a signature, as arrays ``members``, and the ``sizes`` of the sets.
 
     Signatures travel packed, many to a row, so the shuffle moves little more
     than eight bytes and an index for each.
@@ -221,20 +221,20 @@ def candidate_groups(docs: DataFrame, text_col: str, frequent: np.ndarray) -> Da
         # The first member is compared with all others: take the one with the fewest rare n-grams.
         order = np.flatnonzero(likely)
         order = order[np.lexsort((keys[order], place[order], hashes[order]))]
-        hashes, keys = hashes[order], keys[order]
+        hashes, keys, grams = hashes[order], keys[order], size[order]
         if not len(keys):
-            return pa.table([pa.array([], pa.list_(pa.int64()))], ["members"])
+            return pa.table([pa.array([], pa.list_(pa.int64()))] * 2, ["members", "sizes"])
         first = np.flatnonzero(np.append(True, hashes[1:] != hashes[:-1]))
         size = np.diff(np.append(first, len(hashes)))
         with np.errstate(over="ignore"):
             content = np.add.reduceat(mix(keys.view(np.uint64)), first)
         shared = np.flatnonzero(size > 1)
         shared = shared[np.unique(content[shared], return_index=True)[1]]
-        found = pa.ListArray.from_arrays(np.append(0, np.cumsum(size[shared])).astype(np.int32), keys[_ranges(first[shared], size[shared])])
-        return pa.table([found], ["members"])
+        bounds, at = np.append(0, np.cumsum(size[shared])).astype(np.int32), _ranges(first[shared], size[shared])
+        return pa.table([pa.ListArray.from_arrays(bounds, x[at]) for x in (keys, grams)], ["members", "sizes"])
 
     return (docs.select(text_col).mapInArrow(sign, "bucket int, hashes binary, place binary, set_at binary, keys binary, sizes binary")
-            .groupBy("bucket").applyInArrow(gather, "members array<long>").distinct())
+            .groupBy("bucket").applyInArrow(gather, "members array<long>, sizes array<long>").distinct())
 
 
 def document_sets(docs: DataFrame, id_col: str, text_col: str, candidates: BlockedBloom) -> DataFrame:
@@ -381,11 +381,18 @@ def linked_in_blocks(groups: DataFrame, classes: DataFrame, sets: DataFrame, wor
             .groupBy("group", "low", "high").applyInArrow(joining_links, "a long, b long"))
 
 
-def _pairs(members: Column, first: int, stop: int) -> Column:
-    """Pairs of the members numbered first to stop - 1 with all later ones."""
-    pivots = F.sequence(F.lit(first + 1), F.least(F.lit(stop), F.size(members) - 1))
-    return F.flatten(F.transform(pivots, lambda i: F.transform(
-        F.slice(members, i + 1, F.size(members)), lambda b: F.struct(F.element_at(members, i).alias("a"), b.alias("b")))))
+def _pairs(first: int, stop: int) -> Column:
+    """Pairs of the members numbered first to stop - 1 with all later ones whose size is near enough."""
+    few, many = SIMILAR
+    members = F.arrays_zip(F.col("members").alias("key"), F.col("sizes").alias("n"))
+    pivots = F.slice(members, first + 1, stop - first)
+
+    def partners(a: Column, i: Column) -> Column:
+        near = F.filter(F.slice(members, i + first + 2, F.size("members")),
+                        lambda b: many * F.least(a["n"], b["n"]) >= few * F.greatest(a["n"], b["n"]))
+        return F.transform(near, lambda b: F.struct(a["key"].alias("a"), b["key"].alias("b")))
+
+    return F.flatten(F.transform(pivots, partners))
 
 
 def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
@@ -404,6 +411,7 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     large group of copies costs one comparison each, and one whose members
     stay apart takes time for all its pairs, but never holds them.
     """
+    bound_batches(docs.sparkSession)
     work = Workspace(docs.sparkSession, "near-dedup")
     groups = candidate_groups(docs, text_col, frequent_shingles(docs, text_col))
     groups = work.save(groups.withColumn("group", F.monotonically_increasing_id()))
@@ -419,7 +427,7 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     pending = groups
     while not pending.isEmpty():
         paired = pending if classes is None else pending.filter(F.size("members") <= PAIRED)
-        pairs = paired.select(F.explode(_pairs(F.col("members"), first, stop)).alias("p")).select(
+        pairs = paired.select(F.explode(_pairs(first, stop)).alias("p")).select(
             F.least("p.a", "p.b").alias("a"), F.greatest("p.a", "p.b").alias("b")).distinct()
         if classes is not None:
             for side in "ab":
