@@ -26,22 +26,22 @@ from pyspark.sql import functions as F
 from stocktake.llm.bloom import BlockedBloom
 from stocktake.llm.components import components
 from stocktake.llm.exact_dedup import LOWER
-from stocktake.llm.store import Workspace, bound_batches
+from stocktake.llm.store import Workspace, bound_batches, released
 from stocktake.session import saved
 
 WORDS = 5
 #: Two documents are linked from this similarity on, as a fraction.
 SIMILAR = (3, 4)
-#: Texts hashed at a time, in bytes.
-CHUNK_BYTES = 1_500_000
-#: An n-gram is looked at as frequent if this many texts of a chunk hold it.
-FREQUENT = 2
+#: Texts hashed at a time, in bytes. Hashing takes about forty times as much memory.
+CHUNK_BYTES = 500_000
+#: N-grams counted at a time, and texts among them that must hold one for it to be looked at as frequent.
+COUNTED, FREQUENT = 500_000, 2
 #: Frequent n-grams, the most frequent ones, that workers are told of.
 FREQUENT_KEPT = 1_000_000
 #: Counters in the sketch by which most unlike candidates are told apart.
 SKETCH = 512
 #: Documents whose signatures are gathered in one group, on average.
-DOCS_PER_GROUP = 4000
+DOCS_PER_GROUP = 2000
 #: Groups of up to so many members are compared pair by pair, larger ones in blocks.
 PAIRED = 64
 #: Sets and n-grams in a block, and blocks that a group is spread over if it has enough members.
@@ -153,7 +153,7 @@ def possible(group: np.ndarray, size: np.ndarray, place: np.ndarray) -> np.ndarr
 
 def _chunks(batches: Iterator[pa.RecordBatch], column: int) -> Iterator[tuple[pa.RecordBatch, np.ndarray, np.ndarray]]:
     """Batches cut to a few megabytes of text, with their n-gram sets."""
-    for batch in batches:
+    for batch in released(batches):
         texts = batch.column(column).cast(pa.binary())
         sizes = pc.fill_null(pc.binary_length(texts), 0).to_numpy(zero_copy_only=False)
         chunk = np.append(0, np.cumsum(sizes, dtype=np.int64)) // CHUNK_BYTES
@@ -164,11 +164,19 @@ def _chunks(batches: Iterator[pa.RecordBatch], column: int) -> Iterator[tuple[pa
 
 def frequent_shingles(docs: DataFrame, text_col: str) -> np.ndarray:
     """N-grams that many documents hold, ascending. Only the ranking of signatures uses them."""
+    def counted(sets: list[np.ndarray]) -> pa.RecordBatch:
+        found, n = np.unique(np.concatenate(sets), return_counts=True)
+        often = n >= FREQUENT
+        return pa.RecordBatch.from_arrays([pa.array(found[often].view(np.int64)), pa.array(n[often])], ["gram", "n"])
+
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        waiting = [np.empty(0, np.uint64)]
         for _, grams, _ in _chunks(batches, 0):
-            found, n = np.unique(grams, return_counts=True)
-            often = n >= FREQUENT
-            yield pa.RecordBatch.from_arrays([pa.array(found[often].view(np.int64)), pa.array(n[often])], ["gram", "n"])
+            waiting.append(grams)
+            if sum(map(len, waiting)) >= COUNTED:
+                yield counted(waiting)
+                waiting = waiting[:1]
+        yield counted(waiting)
 
     counts = docs.select(text_col).mapInArrow(count, "gram long, n long").groupBy("gram").agg(F.sum("n").alias("n"))
     top = counts.orderBy(F.desc("n"), "gram").limit(FREQUENT_KEPT).select("gram").toArrow()

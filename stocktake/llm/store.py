@@ -3,7 +3,9 @@
 from __future__ import annotations
 
 import re
+from collections.abc import Iterator
 
+import pyarrow as pa
 from pyarrow import fs
 from pyspark.sql import DataFrame, SparkSession
 
@@ -37,6 +39,16 @@ def bound_batches(spark: SparkSession) -> None:
         spark.conf.set(BATCH_SETTING, str(BATCH_BYTES))
 
 
+def released(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The batches one by one, each time giving the memory of used ones back to the system.
+
+    Arrow otherwise keeps it for the worker, also while the worker waits for other tasks.
+    """
+    for batch in batches:
+        yield batch
+        pa.default_memory_pool().release_unused()
+
+
 class Workspace:
     """Intermediate tables of one run in the shared folder, removed together when it is done."""
 

@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from stocktake.llm.near_dedup import _BYTES, _POWERS, mix
-from stocktake.llm.store import bound_batches
+from stocktake.llm.store import bound_batches, released
 from stocktake.session import saved
 
 #: Bytes of a repeated string, and of the anchor inside it.
@@ -32,8 +32,8 @@ LENGTH, ANCHOR = 50, 16
 REACH = LENGTH - ANCHOR  # how far before its anchor a string may start
 #: Bits of the table of shared anchors on every worker (32 MB).
 TABLE_BITS = 28
-#: Text handled at a time, and text whose suffixes or spans meet in one group, in bytes.
-CHUNK_BYTES, GROUP_BYTES = 1_500_000, 12_000_000
+#: Text hashed at a time, text whose suffixes are sorted together, and text whose suffixes or spans meet in one group, in bytes.
+HASHED_BYTES, CHUNK_BYTES, GROUP_BYTES = 500_000, 1_500_000, 12_000_000
 #: Different suffixes that are looked at together, or more if they have the same anchor.
 CONTEXTS = 4096
 NONE = np.iinfo(np.int64).max
@@ -77,17 +77,23 @@ def anchors(data: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarra
 def _chunks(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[np.ndarray, ...]]:
     """Ids, where each piece starts in its document, bytes, piece bounds, and what ``anchors`` finds.
 
-    A chunk holds at most ``CHUNK_BYTES``. Longer texts are cut into pieces that
-    overlap, so that every string of ``LENGTH`` bytes lies whole in one of them.
+    A chunk holds at most ``CHUNK_BYTES``. Texts longer than ``HASHED_BYTES`` are
+    cut into pieces that overlap, so that every string of ``LENGTH`` bytes lies
+    whole in one of them.
     """
     def chunk(pieces: list[tuple[int, int, bytes]]) -> tuple:
         ids, starts, texts = zip(*pieces)
         data = np.frombuffer(b"".join(texts), np.uint8)
         bounds = np.cumsum([0, *map(len, texts)])
-        return np.array(ids, np.int64), np.array(starts, np.int64), data, bounds, *anchors(data, bounds)
-
-    step = CHUNK_BYTES - LENGTH
-    for batch in batches:
+        found = []
+        cuts = [*np.flatnonzero(np.diff(bounds[:-1] // HASHED_BYTES, prepend=-1)).tolist(), len(pieces)]
+        for a, b in zip(cuts, cuts[1:]):
+            at, hashes, first, last = anchors(data[bounds[a]:bounds[b]], bounds[a:b + 1] - bounds[a])
+            found.append((at + bounds[a], hashes, first + bounds[a], last + bounds[a]))
+        return np.array(ids, np.int64), np.array(starts, np.int64), data, bounds, *map(np.concatenate, zip(*found))
+
+    step = HASHED_BYTES - LENGTH
+    for batch in released(batches):
         pieces, held = [], 0
         for i, value in zip(batch.column(0).to_pylist(), batch.column(1).cast(pa.binary())):
             text = value.as_py() or b""
