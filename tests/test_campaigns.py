@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from stocktake import jobs
 from stocktake.config import AuditSettings, PlanSettings
+from stocktake.operators.followup_sql import STOCK_AT_AUDIT_SQL
 from stocktake.operators.stock import stock_at
 from stocktake.plans import report as rp
 from stocktake.plans import staged
@@ -107,17 +108,6 @@ def test_staged_run_equals_the_direct_one(spark, sf001):
     assert normalise(jobs.staged_planning_run(spark, sf001).collect()) == normalise(jobs.task_payloads(spark, sf001).collect())
 
 
-STOCK_AT_AUDIT_SQL = """
-WITH created AS (SELECT name, max(create_time) AS create_time FROM audits GROUP BY name),
-visits AS (SELECT DISTINCT audit_name, audit_container_name AS bin FROM audit_lines)
-SELECT v.audit_name, v.bin, c.create_time, count(h.line_id), count(DISTINCT h.item_code),
-       coalesce(sum(h.quantity), 0)::DOUBLE, max(h.valid_from)
-FROM visits v JOIN created c ON v.audit_name = c.name
-LEFT JOIN stock_history h ON h.bin = v.bin AND h.valid_from <= c.create_time
-     AND (h.valid_to IS NULL OR h.valid_to > c.create_time)
-GROUP BY ALL"""
-
-
 @pytest.mark.parametrize("scale", ["sf0.01", "odd"])
 def test_stock_at_audit(spark, data_dir, scale):
     assert_same_rows(jobs.stock_at_audit(spark, f"{data_dir}/{scale}"), duck(f"{data_dir}/{scale}"), STOCK_AT_AUDIT_SQL)
