@@ -8,6 +8,7 @@ single score or holds few vectors, one last pass keeps the scores from there on.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Callable, Iterator
 from functools import reduce
 
@@ -21,20 +22,21 @@ from stocktake.session import saved
 BINS_LOG2 = 10
 #: Vectors and queries that one task holds at a time, and queries scored at once.
 VECTORS_PER_GROUP, QUERIES_PER_GROUP, QUERIES_AT_ONCE = 50_000, 10_000, 64
-#: Vectors with a larger sum of squares are cut, so that every score fits a long.
-LARGEST_SQUARE = 1 << 59
-#: Larger scaled components count as this, which is beyond that sum already.
-LARGEST = 1 << 30
+#: Scores beyond this stop the job; larger components count as this.
+LARGEST_BITS = 61
+#: With smaller sums of squares, all components fit an int.
+SMALL_SQUARE = 1 << 60
 #: A query is settled once at most this many times k vectors may be among its best.
 ENOUGH = 4
 
 
 def scaled_vectors(vectors: DataFrame, id_col: str, vector_col: str, scale: int) -> DataFrame:
-    """``(id, v array<int>)`` of the vectors without null or non-finite components."""
+    """``(id, v array<long>)`` of the vectors without null or non-finite components."""
     usable = F.col(vector_col).isNotNull() & ~F.exists(
         F.col(vector_col), lambda x: x.isNull() | F.isnan(x) | (F.abs(x) == float("inf")))
-    whole = F.transform(F.col(vector_col), lambda x: F.greatest(F.lit(-LARGEST), F.least(
-        F.lit(LARGEST), F.floor(F.greatest(F.lit(-1e9), F.least(F.lit(1e9), x.cast("double"))) * scale))).cast("int"))
+    most = float(1 << LARGEST_BITS)
+    whole = F.transform(F.col(vector_col), lambda x: F.floor(
+        F.greatest(F.lit(-most), F.least(F.lit(most), x.cast("double") * scale))).cast("long"))
     return vectors.filter(usable).select(F.col(id_col).cast("long").alias("id"), whole.alias("v"))
 
 
@@ -46,12 +48,18 @@ def _scores(queries: pa.Table, vectors: pa.Table) -> Iterator[tuple[slice, np.nd
     """Scores of a few queries at a time, and which pairs count: all but a query with itself."""
     size = queries["size"][0].as_py()
     left, right = _matrix(queries["v"], size), _matrix(vectors["v"], size)
-    if size * int(np.abs(left).max(initial=0)) * int(np.abs(right).max(initial=0)) < 1 << 53:
+    largest = size * int(np.abs(left).max(initial=0)) * int(np.abs(right).max(initial=0))
+    if largest < 1 << 53:
         left, right = left.astype(float), right.astype(float)  # exact and much faster
     query_ids, ids = queries["id"].to_numpy(), vectors["id"].to_numpy()
     for a in range(0, len(left), QUERIES_AT_ONCE):
         part = slice(a, a + QUERIES_AT_ONCE)
-        yield part, (left[part] @ right.T).astype(np.int64), query_ids[part, None] != ids
+        other = query_ids[part, None] != ids
+        if largest >= 1 << LARGEST_BITS:
+            about = np.abs(left[part].astype(float) @ right.T.astype(float))
+            if about[other].max(initial=0) >= 1 << LARGEST_BITS:
+                raise OverflowError(f"a score is beyond 2^{LARGEST_BITS}")
+        yield part, (left[part] @ right.T).astype(np.int64), other
 
 
 def histogram(queries: pa.Table, vectors: pa.Table) -> pa.Table:
@@ -89,10 +97,8 @@ def top_k(vectors: DataFrame, is_query: Column, k: int = 10, scale: int = 1024,
           id_col: str = "vec_id", vector_col: str = "embedding") -> DataFrame:
     """``(query_id, rank, vec_id, score)``: the k best other vectors of each query.
 
-    Components are turned into ``floor(scale * x)``. Only in vectors whose
-    squares then add up to more than 2^59, so that a score might not fit a
-    long, are components cut, to the square root of 2^59 / length. Equal
-    scores are ranked by smaller id. Queries are the rows for which ``is_query`` holds; they
+    Components are turned into ``floor(scale * x)`` and scored exactly. A score
+    beyond 2^61 is an error. Equal scores are ranked by smaller id. Queries are the rows for which ``is_query`` holds; they
     meet all vectors of the same length, fewer than k if there are no more.
     Vectors that are null or hold null or non-finite components take no part,
     nor do rows without an id. Other columns are not read.
@@ -109,11 +115,9 @@ def top_k(vectors: DataFrame, is_query: Column, k: int = 10, scale: int = 1024,
     everything = numbered(usable)
     asked = numbered(usable.filter(is_query)).dropDuplicates(["id"])
     squares = F.aggregate("v", F.lit(0.0), lambda total, x: total + x.cast("double") * x)
-    norm = everything.select(F.max(squares)).first()[0] or 0
-    if norm > LARGEST_SQUARE:
-        most = F.floor(F.sqrt(F.lit(float(LARGEST_SQUARE)) / F.col("size"))).cast("int")
-        cut = F.when(squares > LARGEST_SQUARE, F.transform("v", lambda x: F.greatest(-most, F.least(most, x)))).otherwise(F.col("v"))
-        everything, asked, norm = everything.withColumn("v", cut), asked.withColumn("v", cut), LARGEST_SQUARE
+    longest, longest_query = (df.select(F.max(squares)).first()[0] or 0 for df in (everything, asked))
+    if longest < SMALL_SQUARE:
+        everything, asked = (df.withColumn("v", F.col("v").cast("array<int>")) for df in (everything, asked))
     vector_groups = max(vectors.sparkSession.sparkContext.defaultParallelism, -(-everything.count() // VECTORS_PER_GROUP))
     query_groups = max(1, -(-asked.count() // QUERIES_PER_GROUP))
     keys = ["size", "vector_group", "query_group"]
@@ -129,7 +133,8 @@ def top_k(vectors: DataFrame, is_query: Column, k: int = 10, scale: int = 1024,
         return (dealt(queries, "query_group", query_groups, "vector_group", vector_groups).groupBy(*keys)
                 .cogroup(spread.groupBy(*keys)).applyInArrow(function, schema))
 
-    bits = int(norm).bit_length() + 1
+    # No score is larger than the product of the lengths.
+    bits = min(LARGEST_BITS, int(math.sqrt(longest) * math.sqrt(longest_query)).bit_length() + 1)
     long = lambda value: F.lit(value).cast("long")
     # A query's k-th best score is the need-th best in [low, low + width).
     state = asked.withColumns({"low": long(-(1 << bits)), "width": long(2 << bits), "need": long(k),

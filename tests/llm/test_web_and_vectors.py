@@ -1,9 +1,10 @@
 """Web archives, address rules, vector search and the toxicity classifiers on small rows."""
 
 import hashlib
-import math
 
 import numpy as np
+import pytest
+from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 from stocktake.llm import top_k, toxicity, url_filter, warc
@@ -66,10 +67,12 @@ def test_top_k_of_large_components(spark):
         return [(0, rank, i, -score) for rank, (score, i) in enumerate(best, 1)]
 
     assert sorted(map(tuple, top_k.top_k(table, F.col("vec_id") == 0, k=5).collect())) == nearest(whole)
-    # Only the vector that is too long for exact scores is cut.
-    longer = table.union(spark.createDataFrame([(40, [1e30, 0.0, 0.0, -1e30])], table.schema))
-    most = math.isqrt((1 << 59) // 4)
-    assert sorted(map(tuple, top_k.top_k(longer, F.col("vec_id") == 0, k=5).collect())) == nearest(whole | {40: [most, 0, 0, -most]})
+    # Long vectors are scored exactly too, as long as no score is too large.
+    long = spark.createDataFrame([(0, [1.0, 0.0]), (1, [2e6, 0.0]), (2, [3e6, 0.0]), (3, [3e6, 1e30])], table.schema)
+    assert [tuple(r) for r in top_k.top_k(long, F.col("vec_id") == 0, k=3).orderBy("rank").collect()] == [
+        (0, 1, 2, 3_000_000 << 20), (0, 2, 3, 3_000_000 << 20), (0, 3, 1, 2_000_000 << 20)]
+    with pytest.raises(PySparkException, match="beyond"):
+        top_k.top_k(long, F.col("vec_id") == 3).collect()
 
 
 def test_toxicity_on_unseen_documents(spark):
