@@ -20,7 +20,6 @@ from pyspark.sql import functions as F
 
 from stocktake.config import AuditSettings
 from stocktake.functions import local_date
-from stocktake.operators import audits as au
 from stocktake.operators import movements as mv
 from stocktake.plans import report as rp
 from stocktake.sources.tables import WarehouseTables
