@@ -18,6 +18,7 @@ from stocktake.operators import audits as au
 from stocktake.operators import bins as bn
 from stocktake.operators import descriptors as ds
 from stocktake.operators import followup as fu
+from stocktake.operators import items as it
 from stocktake.operators import movements as mv
 from stocktake.operators import planning as pl
 from stocktake.operators import stock as st
@@ -331,6 +332,21 @@ def audit_task_progress(spark: SparkSession, tables_dir: str) -> DataFrame:
     return fu.task_progress(t.planned_bins, t.audits, t.audit_lines)
 
 
+def disturbed_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Counts of the campaign made while the bin's stock was moving."""
+    t = _tables(spark, tables_dir)
+    campaign = au.campaign_audits(t.audits, rp.start_of_campaign(t, SETTINGS))
+    return fu.disturbed_counts(campaign, t.audit_lines, mv.stock_movements(t.inventory_transactions))
+
+
+def abc_count_coverage(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Whether the campaign's counts reach the busiest items."""
+    t = _tables(spark, tables_dir)
+    start = rp.start_of_campaign(t, SETTINGS)
+    return it.abc_count_coverage(t.inventory, t.inventory_transactions, rp.audit_cycle_columns(t, SETTINGS, start),
+                                 SETTINGS.site, start)
+
+
 # --- report and planning --------------------------------------------------------
 
 def per_bin_report(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -408,6 +424,13 @@ def next_audit_tasks(spark: SparkSession, tables_dir: str) -> DataFrame:
     return _plan_and_publish(spark, _report(t), t, output_dir(spark, "tasks", tables_dir)).select(*tk.TASK_COLUMNS)
 
 
+def plan_beside_open_tasks(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The next audit tasks without the bins of tasks that are still open."""
+    t = _tables(spark, tables_dir)
+    free = _report(t).join(fu.held_bins(t.planned_bins, t.audits), "bin", "left_anti")
+    return _plan_and_publish(spark, free, t, output_dir(spark, "tasks_beside_open", tables_dir)).select(*tk.TASK_COLUMNS)
+
+
 def idle_bin_tasks(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Tasks of the longest-idle group bins, audits ignored."""
     t = _tables(spark, tables_dir)
@@ -650,8 +673,9 @@ def discrepancy_risk_model(spark: SparkSession, tables_dir: str) -> DataFrame:
     from stocktake.plans.risk import score_bins, train_risk_model
     t = _tables(spark, tables_dir)
     folder = job_dir(spark, "risk_model")
-    model, auc = train_risk_model(t, _risk_settings(), f"{folder}/model")
-    spark.range(1).select(F.lit(auc).alias("area_under_roc")).write.mode("overwrite").json(f"{folder}/evaluation")
+    model, evaluation = train_risk_model(t, _risk_settings(), f"{folder}/model")
+    (spark.createDataFrame([evaluation], "area_under_roc double, miscounted_visits long")
+     .write.mode("overwrite").json(f"{folder}/evaluation"))
     return _written(spark, score_bins(model, t, _risk_settings()), f"{folder}/scores")
 
 

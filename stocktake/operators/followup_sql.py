@@ -1,6 +1,6 @@
 """Reference SQL (DuckDB dialect) for what became of audits, with the default parameters."""
 
-from stocktake.plans.report_sql import CAMPAIGN_CTE, MOVES_CTE, SITE, STOCK_CTE, local_date, parse_instant, strip
+from stocktake.plans.report_sql import CAMPAIGN_CTE, MOVE_TYPES, MOVES_CTE, SITE, STOCK_CTE, local_date, parse_instant, strip
 
 
 def number(expr: str) -> str:
@@ -102,3 +102,35 @@ FROM visits v JOIN created c ON v.audit_name = c.name
 LEFT JOIN stock_history h ON h.bin = v.bin AND h.valid_from <= c.create_time
      AND (h.valid_to IS NULL OR h.valid_to > c.create_time)
 GROUP BY ALL"""
+
+DISTURBED_COUNTS_SQL = f"""
+WITH {CAMPAIGN_CTE},
+c AS (
+  SELECT name AS audit_name, max(create_time) AS create_time FROM audits, start
+  WHERE type = 'CONTAINER' AND status IS DISTINCT FROM 'CANCELLED' AND (start_us IS NULL OR epoch_us(create_time) > start_us)
+  GROUP BY name),
+v AS (
+  SELECT audit_name, audit_container_name AS bin, create_time, max({parse_instant('audit_insert_time')}) AS last_line_time,
+         count(*) FILTER ({number('audit_quantity')} <> {number('audit_observed_quantity_1')}) AS missed
+  FROM (SELECT DISTINCT * FROM audit_lines) JOIN c USING (audit_name) GROUP BY ALL),
+m AS (SELECT txn_id, source, destination, insert_time FROM inventory_transactions WHERE type IN ({MOVE_TYPES})),
+n AS (
+  SELECT v.*, (SELECT count(DISTINCT txn_id) FROM m WHERE (m.source = v.bin OR m.destination = v.bin)
+               AND m.insert_time > v.create_time AND m.insert_time <= v.last_line_time) AS moves FROM v)
+SELECT audit_name, bin, create_time, last_line_time, CASE WHEN last_line_time IS NOT NULL THEN moves END, missed,
+       missed > 0 AND last_line_time IS NOT NULL AND moves > 0 FROM n"""
+
+ABC_COUNT_COVERAGE_SQL = f"""
+WITH {CAMPAIGN_CTE},
+s AS (SELECT DISTINCT item_code, bin FROM inventory WHERE {strip('mhe')} = {SITE} AND bin IS NOT NULL),
+m AS (
+  SELECT item_code, count(DISTINCT txn_id) AS moves FROM inventory_transactions, start
+  WHERE type IN ({MOVE_TYPES}) AND (start_us IS NULL OR epoch_us(insert_time) > start_us) GROUP BY item_code),
+i AS (
+  SELECT item_code, coalesce(max(moves), 0) AS moves, count(*) AS bins, count(cycle1_date) AS bins_counted
+  FROM s LEFT JOIN m USING (item_code) LEFT JOIN cycles USING (bin) GROUP BY item_code),
+r AS (
+  SELECT *, sum(moves) OVER (ORDER BY moves DESC, item_code ROWS UNBOUNDED PRECEDING) - moves AS before,
+         sum(moves) OVER () AS total FROM i)
+SELECT item_code, CASE WHEN moves = 0 THEN 'C' WHEN before * 100 < total * 80 THEN 'A' WHEN before * 100 < total * 95 THEN 'B'
+                  ELSE 'C' END, moves, bins, bins_counted FROM r"""

@@ -5,6 +5,7 @@ Defaults: group ``AX``, 700 bins, 13 tasks, seed 42, run instant
 ``stocktake.plans.report_sql``.
 """
 
+from stocktake.config import ONGOING_STATUSES
 from stocktake.plans.report_sql import ALL_CTES
 
 GROUP = "'AX'"
@@ -13,10 +14,13 @@ N_TASKS = 13
 SEED = 42
 STAMP = "20260701_090000"
 
-ELIGIBLE_CTE = f"""{ALL_CTES},
+
+def eligible_cte(condition: str = "TRUE") -> str:
+    """The plan of the group's bins in the report that meet ``condition``, as table expressions."""
+    return f"""{ALL_CTES},
 group_types AS (
   SELECT DISTINCT unnest(descriptor_names) AS bin_type, cycle_number FROM audit_groups WHERE group_name = {GROUP}),
-in_group AS (SELECT r.*, g.cycle_number FROM report r JOIN group_types g USING (bin_type)),
+in_group AS (SELECT r.*, g.cycle_number FROM report r JOIN group_types g USING (bin_type) WHERE {condition}),
 eligible AS (
   SELECT bin, last_movement_date,
          CAST(CASE WHEN cycle1_date IS NULL THEN 0 WHEN cycle_number = 2 AND cycle2_date IS NULL THEN 1 END AS INTEGER) AS tier
@@ -33,6 +37,9 @@ dealt AS (
       ELSE (s % {N_TASKS}) + (position - (s % {N_TASKS}) * (s // {N_TASKS} + 1) - 1) // greatest(s // {N_TASKS}, 1) + 1
     END AS INTEGER) AS task_no FROM shuffled)"""
 
+
+ELIGIBLE_CTE = eligible_cte()
+
 BINS_IN_GROUP_SQL = (f"WITH {ELIGIBLE_CTE} SELECT bin, last_movement_date, cycle1_date, cycle2_date, "
                      "cycle_number FROM in_group")
 
@@ -52,6 +59,17 @@ SELECT CAST({N_BINS} AS BIGINT) AS requested, count(*) AS available,
 NEXT_AUDIT_TASKS_SQL = (f"WITH {ELIGIBLE_CTE} SELECT printf('Audit_{STAMP}_%02d', task_no) AS task_name, "
                         "task_no, bin FROM dealt")
 
+ONGOING = ", ".join(f"'{status}'" for status in ONGOING_STATUSES)
+
+# Bins of saved tasks that have no audit yet or one in progress.
+NOT_HELD = f"""r.bin NOT IN (
+  SELECT p.bin FROM planned_bins p WHERE p.bin <> ''
+  AND (NOT EXISTS (FROM audits a WHERE a.name = p.task_name)
+       OR EXISTS (FROM audits a WHERE a.name = p.task_name AND a.status IN ({ONGOING}))))"""
+
+PLAN_BESIDE_OPEN_TASKS_SQL = (f"WITH {eligible_cte(NOT_HELD)} "
+                              f"SELECT printf('Audit_{STAMP}_%02d', task_no) AS task_name, task_no, bin FROM dealt")
+
 TASK_BALANCE_SQL = f"""WITH {ELIGIBLE_CTE}
 SELECT d.task_no, printf('Audit_{STAMP}_%02d', d.task_no) AS task_name, count(*) AS bins,
        CAST(sum(r.slot_count) AS BIGINT) AS slots, CAST(sum(r.total_pieces) AS BIGINT) AS pieces

@@ -17,6 +17,8 @@ CASES = [
     (jobs.baseline_drift, sql.BASELINE_DRIFT_SQL),
     (jobs.campaign_comparison, sql.CAMPAIGN_COMPARISON_SQL),
     (jobs.miscounts_by_idle_days, sql.MISCOUNTS_BY_IDLE_DAYS_SQL),
+    (jobs.disturbed_counts, sql.DISTURBED_COUNTS_SQL),
+    (jobs.abc_count_coverage, sql.ABC_COUNT_COVERAGE_SQL),
 ]
 
 

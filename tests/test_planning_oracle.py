@@ -14,6 +14,7 @@ CASES = [
     (jobs.shuffled_selection, sql.SHUFFLED_SELECTION_SQL),
     (jobs.selection_shortfall, sql.SELECTION_SHORTFALL_SQL),
     (jobs.next_audit_tasks, sql.NEXT_AUDIT_TASKS_SQL),
+    (jobs.plan_beside_open_tasks, sql.PLAN_BESIDE_OPEN_TASKS_SQL),
     (jobs.task_balance, sql.TASK_BALANCE_SQL),
 ]
 
