@@ -17,10 +17,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from stocktake.llm.bloom import BlockedBloom
-from stocktake.session import bounded_broadcast
+from stocktake.session import bounded_broadcast, saved
 
-#: Rules whose hashes fit the filter on every worker: at 16 bits each, 40 MB.
-FILTERED_RULES = 20_000_000
+#: Filter bits for each rule, and the most memory (in 64-bit words, 256 MB) that the filter takes on a worker.
+#: Beyond 130 million rules it lets more false hits through to the join, which removes them.
+RULE_BITS, FILTER_WORDS = 16, 1 << 25
 UPPER, LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
 
 
@@ -31,11 +32,13 @@ def host_and_path(url: Column) -> tuple[Column, Column]:
     return F.translate(host, UPPER, LOWER), F.coalesce(F.regexp_extract(url, parts, 2), F.lit(""))
 
 
-def _candidates(host: Column, path: Column, lengths: list[int]) -> Column:
-    """Every address that a fitting rule could have: parent hosts times path starts."""
-    labels = F.split(host, r"\.")
-    hosts = F.transform(F.sequence(F.lit(1), F.size(labels)),
-                        lambda i: F.array_join(F.slice(labels, i, F.size(labels)), "."))
+def _candidates(host: Column, path: Column, depths: list[int], lengths: list[int]) -> Column:
+    """Every address that a fitting rule could have: parent hosts times path starts.
+
+    Only hosts of as many labels, and starts of as many characters, as some rule has.
+    """
+    labels = F.length(host) - F.length(F.translate(host, ".", "")) + 1
+    hosts = F.filter(F.array(*(F.when(labels >= n, F.substring_index(host, ".", -n)) for n in depths)), lambda h: h.isNotNull())
     sizes = F.filter(F.array(*map(F.lit, lengths)), lambda n: n <= F.length(path))
     return F.flatten(F.transform(hosts, lambda h: F.transform(
         sizes, lambda n: F.struct(h.alias("h"), F.substring(path, F.lit(1), n).alias("p")))))
@@ -54,18 +57,21 @@ def judge_urls(pages: DataFrame, rules: DataFrame, default: str = "allow",
 
     Rules without host or path count as empty text. Only pages that pass the
     filter are joined and regrouped, so pages of one busy site move only if
-    the site is listed.
+    the site is listed. The filter is built where the rules are and grows with
+    their number.
     """
     rules = (rules.select(*(F.coalesce(F.col(c), F.lit("")).alias(c) for c in ("host", "path")), "verdict")
              .groupBy("host", "path").agg(F.min("verdict").alias("rule_verdict")))
-    lengths = [row[0] for row in rules.select(F.length("path")).distinct().collect()]
-    keys = rules.select(F.xxhash64("host", "path").alias("key")).limit(FILTERED_RULES + 1).toPandas()["key"]
-    bloom = BlockedBloom(keys.to_numpy(np.int64)) if len(keys) <= FILTERED_RULES else None
+    rules = saved(rules, "url-rules")
+    n_rules, depths, lengths = rules.agg(
+        F.count(F.lit(1)), F.collect_set(F.size(F.split("host", r"\."))), F.collect_set(F.length("path"))).first()
+    bloom = BlockedBloom.of_column(rules.select(F.xxhash64("host", "path")),
+                                   words=min(FILTER_WORDS, 8 * (1 + n_rules * RULE_BITS // 512)))
 
     def passed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             keys = batch.column(3)
-            hits = np.flatnonzero(bloom.test(keys.flatten().to_numpy())) if bloom else np.arange(len(keys.flatten()))
+            hits = np.flatnonzero(bloom.test(keys.flatten().to_numpy()))
             ends = np.cumsum(pc.list_value_length(keys).to_numpy())
             row = np.searchsorted(ends, hits, "right")
             place = hits - np.append(0, ends)[row] + 1
@@ -76,7 +82,7 @@ def judge_urls(pages: DataFrame, rules: DataFrame, default: str = "allow",
 
     host, path = host_and_path(F.col(url_col))
     judged = pages.select(F.col(id_col).alias("id"), host.alias("host"), path.alias("path"))
-    candidates = _candidates(F.col("host"), F.col("path"), lengths or [0])
+    candidates = _candidates(F.col("host"), F.col("path"), sorted(depths) or [1], sorted(lengths) or [0])
     kind = pages.schema[id_col].dataType.simpleString()
     judged = judged.withColumn("keys", F.transform(candidates, lambda x: F.xxhash64(x["h"], x["p"]))).mapInArrow(
         passed, f"id {kind}, host string, path string, hits array<int>")
