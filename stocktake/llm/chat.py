@@ -14,12 +14,14 @@ from __future__ import annotations
 
 import hashlib
 import re
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 
+import pandas as pd
 import pyarrow as pa
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType
 
 from stocktake.session import saved
 
@@ -75,6 +77,19 @@ def prefix_branches(rows: Iterator[tuple[int, list[tuple[str, str]]]]) -> Iterat
         yield conv_id, start, position, "".join(added), [{"start": a, "stop": b} for a, b in attends], learned
 
 
+@F.pandas_udf(StringType())
+def tree_path(turns: pd.Series) -> pd.Series:
+    """The running digests of a conversation's turns, joined: equal beginnings give equal beginnings."""
+    def path(hashes: Iterable[str]) -> str:
+        digest, steps = b"", []
+        for turn in hashes:
+            digest = hashlib.md5(digest + turn.encode()).digest()
+            steps.append(digest[:8].hex())
+        return "".join(steps)
+
+    return turns.map(path)
+
+
 def format_conversations(conversations: DataFrame) -> DataFrame:
     """One branch per conversation, stored, in shards that can be read on their own.
 
@@ -89,10 +104,9 @@ def format_conversations(conversations: DataFrame) -> DataFrame:
     turn = F.struct(F.col("turn"), F.coalesce("role", F.lit("")).alias("role"), F.coalesce("text", F.lit("")).alias("text"))
     whole = (conversations.select("conv_id", turn.alias("t")).groupBy("conv_id")
              .agg(F.sort_array(F.collect_list("t")).alias("turns")))
-    # The running hashes of the turns sort equal beginnings next to each other.
-    keys = F.aggregate("turns", F.array(F.lit("")), lambda done, t: F.concat(done, F.array(
-        F.substring(F.md5(F.concat(F.element_at(done, -1), F.to_json(F.struct(t["role"], t["text"])))), 1, 16))))
-    ordered = (whole.select("conv_id", "turns", F.array_join(keys, "").alias("path"))
+    # The path sorts equal beginnings next to each other.
+    hashes = F.transform("turns", lambda t: F.md5(F.to_json(F.struct(t["role"], t["text"]))))
+    ordered = (whole.select("conv_id", "turns", tree_path(hashes).alias("path"))
                .repartitionByRange("path", "conv_id").sortWithinPartitions("path", "conv_id").drop("path"))
 
     def build(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
