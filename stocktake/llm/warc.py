@@ -25,6 +25,8 @@ from stocktake.session import job_dir, saved
 REVISIT_BYTES = 1000
 #: Records with at most GAP bytes between them are read together, up to READ bytes.
 GAP, READ = 64 << 10, 8 << 20
+#: Archive bytes that one task reads at most, give or take a record.
+TASK_BYTES = 64 << 20
 #: Time of capture where none is known; the format requires one.
 UNKNOWN_DATE = "1970-01-01T00:00:00Z"
 RECORD_ID = "urn:page:"
@@ -36,7 +38,7 @@ def record(page_id: object, url: str | None, payload: bytes, digest: str, refers
     revisit = refers_to is not None
     fields = {
         "WARC-Type": "revisit" if revisit else "response",
-        "WARC-Record-ID": f"<{RECORD_ID}{page_id}>",
+        "WARC-Record-ID": f"<{RECORD_ID}{'' if page_id is None else page_id}>",
         "WARC-Date": UNKNOWN_DATE,
         "WARC-Payload-Digest": "sha1:" + base64.b32encode(bytes.fromhex(digest)).decode(),
         "Content-Type": "application/http; msgtype=response",
@@ -63,13 +65,14 @@ def parse(data: bytes) -> tuple[dict[str, str], bytes]:
 def with_revisits(pages: DataFrame, id_col: str, payload_col: str) -> DataFrame:
     """Adds ``digest`` and ``refers_to``: the largest id with the same long payload."""
     payload = F.coalesce(F.col(payload_col), F.lit(""))
-    digests = pages.select(F.col(id_col).alias("id"), F.octet_length(payload).alias("size"), F.sha2(payload, 256).alias("content"))
+    content = F.sha2(payload, 256)
+    digests = pages.select(F.col(id_col).alias("id"), F.octet_length(payload).alias("size"), content.alias("content"))
     long = digests.filter(F.col("size") >= REVISIT_BYTES)
     newest = long.groupBy("content").agg(F.max("id").alias("refers_to"), F.count(F.lit(1)).alias("n")).filter("n > 1")
     revisits = (long.join(newest.drop("n"), "content").filter(F.col("id") < F.col("refers_to"))
-                .select("id", "refers_to").distinct())
+                .select("id", "content", "refers_to").distinct())
     return (pages.withColumn("digest", F.sha1(payload))
-            .join(revisits, pages[id_col] == revisits["id"], "left").drop("id"))
+            .join(revisits, (pages[id_col] == revisits["id"]) & (content == revisits["content"]), "left").drop("id", "content"))
 
 
 def write_archives(pages: DataFrame, folder: str, id_col: str = "page_id",
@@ -78,8 +81,9 @@ def write_archives(pages: DataFrame, folder: str, id_col: str = "page_id",
 
     A payload of ``REVISIT_BYTES`` or more that several pages share is stored
     with the page of largest id; the others become revisits of it. A null
-    payload is empty and a null address is left out. A repeated row gives a
-    repeated record. A retried task writes a new file, and the index names
+    payload is empty and a null address is left out. A row without an id is a
+    response without one. A repeated row gives a repeated record, and rows that
+    share an id but not the payload keep their own. A retried task writes a new file, and the index names
     only the files of the attempts that counted.
     """
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -130,7 +134,9 @@ def read_records(index: DataFrame) -> DataFrame:
     """The records of the given index rows: id, type, refers_to, payload size and digest.
 
     ``index`` may hold any selection of rows of :func:`write_archives`. Sizes
-    and digests are taken from the payloads read; a revisit has none of its own.
+    and digests are taken from the payloads read; a revisit has none of its
+    own, only the ``stated_digest`` of its header. Tasks share the archives by
+    bytes, not by the size of the index.
     """
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -143,18 +149,21 @@ def read_records(index: DataFrame) -> DataFrame:
                     fields, payload = parse(gzip.decompress(data[offset - start:offset - start + length]))
                     own, other = (fields.get(k, "")[1 + len(RECORD_ID):-1] for k in ("WARC-Record-ID", "WARC-Refers-To"))
                     response = fields["WARC-Type"] == "response"
-                    rows.append((own, fields["WARC-Type"], other or None, len(payload) if response else None,
-                                 hashlib.sha1(payload).hexdigest() if response else None))
+                    stated = base64.b32decode(fields["WARC-Payload-Digest"].removeprefix("sha1:")).hex()
+                    rows.append((own or None, fields["WARC-Type"], other or None, len(payload) if response else None,
+                                 hashlib.sha1(payload).hexdigest() if response else None, stated))
+            names = ("id", "record_type", "refers_to", "payload_bytes", "payload_digest", "stated_digest")
             yield pa.RecordBatch.from_pylist(
-                [dict(zip(("id", "record_type", "refers_to", "payload_bytes", "payload_digest"), row)) for row in rows],
-                schema=pa.schema([("id", pa.string()), ("record_type", pa.string()), ("refers_to", pa.string()),
-                                  ("payload_bytes", pa.int64()), ("payload_digest", pa.string())]))
+                [dict(zip(names, row)) for row in rows],
+                schema=pa.schema([(name, pa.int64() if name == "payload_bytes" else pa.string()) for name in names]))
 
-    ordered = (index.select("file", "offset", "length").repartitionByRange("file", "offset")
+    size = index.agg(F.sum("length")).first()[0] or 0
+    tasks = max(index.sparkSession.sparkContext.defaultParallelism, -(-size // TASK_BYTES))
+    ordered = (index.select("file", "offset", "length").repartitionByRange(tasks, "file", "offset")
                .sortWithinPartitions("file", "offset"))
     kind = index.schema["id"].dataType.simpleString()
     records = ordered.mapInArrow(
-        read, "id string, record_type string, refers_to string, payload_bytes long, payload_digest string")
+        read, "id string, record_type string, refers_to string, payload_bytes long, payload_digest string, stated_digest string")
     return records.withColumns({c: F.col(c).cast(kind) for c in ("id", "refers_to")})
 
 
@@ -168,6 +177,6 @@ def archive_pages(pages: DataFrame, id_col: str = "page_id") -> DataFrame:
     responses = (records.filter("record_type = 'response' and payload_bytes >= " + str(REVISIT_BYTES))
                  .select(F.col("id").alias("target"), F.col("payload_bytes").alias("size"), F.col("payload_digest").alias("sha1"))
                  .distinct())
-    return (records.join(responses, F.col("refers_to") == F.col("target"), "left")
+    return (records.join(responses, (F.col("refers_to") == F.col("target")) & (F.col("stated_digest") == F.col("sha1")), "left")
             .select(F.col("id").alias(id_col), F.coalesce("payload_bytes", "size").alias("payload_bytes"),
                     F.coalesce("payload_digest", "sha1").alias("payload_digest"), "record_type", "refers_to"))

@@ -9,6 +9,7 @@ import pytest
 import tiktoken
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from stocktake.llm import bpe, chat, exact_dedup, near_dedup, packing, suffix_dedup
@@ -175,6 +176,14 @@ def test_conversations_are_read_back(spark):
         assert got[c]["loss_sha256"] == hashlib.sha256(learned.encode()).hexdigest()
 
 
+def test_very_long_conversation(spark):
+    talk = (spark.range(40_000).select(F.lit(1).cast("long").alias("conv_id"), F.col("id").alias("turn"),
+                                       F.when(F.col("id") % 2 == 0, "user").otherwise("assistant").alias("role"), F.col("id").cast("string").alias("text")))
+    row = chat.read_conversations(chat.format_conversations(talk)).first()
+    assert (row["n_turns"], row["loss_chars"]) == (40_000, sum(len(str(i)) for i in range(1, 40_000, 2)))
+    assert chat.read_conversations(chat.format_conversations(talk.limit(0))).isEmpty()
+
+
 def test_passages_of_texts_longer_than_a_chunk(spark, words):
     """Texts of several chunks, one of which repeats a passage across the border of two."""
     size = suffix_dedup.CHUNK_BYTES

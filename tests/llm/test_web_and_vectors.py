@@ -21,6 +21,16 @@ def test_archives_round_trip(spark):
         assert got[page_id] == (len(data), hashlib.sha1(data).hexdigest(), "revisit" if revisit else "response", 9 if revisit else None)
 
 
+def test_archives_of_odd_ids(spark):
+    one, two = "<p>1" * 400, "<p>2" * 400
+    rows = [(None, one), (None, "x"), (5, one), (5, two), (8, one), (9, two), (9, one), (9, one)]
+    pages = spark.createDataFrame(rows, "page_id long, html string").withColumn("url", F.lit("u"))
+    got = [(r["page_id"], r["payload_digest"], r["record_type"], r["refers_to"]) for r in warc.archive_pages(pages).collect()]
+    wanted = [(i, hashlib.sha1(html.encode()).hexdigest(), *(("revisit", 9) if i in (5, 8) else ("response", None))) for i, html in rows]
+    assert sorted(map(str, got)) == sorted(map(str, wanted))
+    assert warc.archive_pages(pages.limit(0)).isEmpty()
+
+
 def test_neighbouring_records_are_read_together():
     far = warc.GAP + 100
     rows = [("a", 0, 10), ("a", 10, 5), ("a", 15 + far, 5), ("b", 0, 7)]
@@ -42,6 +52,32 @@ def test_longest_rule_decides(spark):
         assert (got[i]["rule"] is None) == (host is None)
 
 
+def brute_force_rule(url, rules):
+    """The longest rule that fits an address, found by trying all of them."""
+    rest = (url or "").partition("://")[2]
+    address = rest.split("?")[0].split("#")[0]
+    host, slash, path = address.partition("/")
+    fits = [(len(h + p), len(h), h + p, v) for h, p, v in rules
+            if ("." + host.lower()).endswith("." + h) and (host or not h) and (slash + path).startswith(p)]
+    return max(fits)[2:] if fits else (None, "allow")
+
+
+def test_rules_equal_brute_force(spark):
+    random = np.random.default_rng(3)
+    hosts = [".".join(random.choice(["a", "b", "ab"], random.integers(1, 5))) for _ in range(60)]
+    paths = ["/" + "/".join(random.choice(["x", "y", "xy"], random.integers(0, 3))) for _ in range(60)]
+    rules = {(h, p): str(v) for h, p, v in zip(hosts[:40], random.permutation(paths), random.choice(["allow", "block"], 40))}
+    rules = [(h, p, v) for (h, p), v in rules.items()]
+    urls = [f"http://{h}{p}{end}" for h in hosts for p, end in zip(paths[:12], ["", "?q", "#/z", "x"] * 3)]
+    urls += ["http://" + "a." * 16000 + "b/x", "http://A.b", "://", "http:///x", None]
+    pages = spark.createDataFrame(list(enumerate(urls)), "page_id long, url string")
+    got = {r["page_id"]: (r["rule"], r["verdict"]) for r in
+           url_filter.judge_urls(pages, spark.createDataFrame(rules, "host string, path string, verdict string")).collect()}
+    assert got == {i: brute_force_rule(url, rules) for i, url in enumerate(urls)}
+    none = url_filter.judge_urls(pages, spark.createDataFrame([], "host string, path string, verdict string"), default="block")
+    assert none.where("rule is null and verdict = 'block'").count() == len(urls)
+
+
 def test_top_k_equals_brute_force(spark):
     random = np.random.default_rng(5)
     vectors = {i: random.normal(size=4).round(1).tolist() for i in range(60)} | {i: [0.5, 0.5, 0.5, 0.5] for i in range(60, 90)}
