@@ -246,23 +246,49 @@ def candidate_groups(docs: DataFrame, text_col: str, frequent: np.ndarray) -> Da
 
 
 def document_sets(docs: DataFrame, id_col: str, text_col: str, candidates: BlockedBloom) -> DataFrame:
-    """Every document's set key and size, with sketch and n-grams where the set is a candidate."""
+    """Every document's set key and size, with a sketch where the set is a candidate."""
     def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch, grams, bounds in _chunks(batches, 1):
             keys, sizes = set_keys(grams, bounds).view(np.int64), np.diff(bounds)
             wanted = np.zeros(len(keys), bool)
-            wanted[np.unique(keys, return_index=True)[1]] = True  # copies need no second list
+            wanted[np.unique(keys, return_index=True)[1]] = True  # copies need no second sketch
             wanted &= candidates.test(keys) & (sizes > 0)
-            sets = [grams[a:b] if w else None for a, b, w in zip(bounds, bounds[1:], wanted)]
             yield pa.RecordBatch.from_arrays(
                 [batch.column(0), pa.array(keys), pa.array(sizes),
-                 pa.array([None if s is None else sketch(s) for s in sets], pa.binary()),
-                 pa.array([None if s is None else s.tobytes() for s in sets], pa.binary())],
-                ["id", "key", "n", "sketch", "grams"])
+                 pa.array([sketch(grams[a:b]) if w else None for a, b, w in zip(bounds, bounds[1:], wanted)], pa.binary())],
+                ["id", "key", "n", "sketch"])
 
     kind = docs.schema[id_col].dataType.simpleString()
-    return docs.select(id_col, text_col).mapInArrow(
-        describe, f"id {kind}, key long, n long, sketch binary, grams binary")
+    return docs.select(id_col, text_col).mapInArrow(describe, f"id {kind}, key long, n long, sketch binary")
+
+
+class GramSets:
+    """The n-grams of chosen sets, made anew from one text each.
+
+    Sketches tell nearly all unlike candidates apart. The n-grams of the others
+    take several times the room of their texts, so only they are ever written.
+    """
+
+    def __init__(self, docs: DataFrame, id_col: str, text_col: str, sketches: DataFrame, work: Workspace) -> None:
+        self.texts = docs.select(F.xxhash64(id_col), text_col)
+        self.sketches, self.work = sketches, work
+
+    def of(self, keys: DataFrame) -> DataFrame:
+        """``(key, grams)`` of the sets in ``keys``, and of few others."""
+        chosen = self.work.save(self.sketches.select("key", "row").join(keys.toDF("key").distinct(), "key", "left_semi"))
+        rows, named = (BlockedBloom.of_column(chosen.select(column), words=1 << 18) for column in ("row", "key"))
+
+        def build(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            needed = (batch.filter(pa.array(rows.test(batch.column(0).to_numpy()))) for batch in batches)
+            for _, grams, bounds in _chunks(needed, 1):
+                keys, first = np.unique(set_keys(grams, bounds).view(np.int64), return_index=True)
+                wanted = named.test(keys)
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array(keys[wanted]), pa.array([grams[bounds[i]:bounds[i + 1]].tobytes() for i in first[wanted]], pa.binary())],
+                    ["key", "grams"])
+
+        # Rows that repeat an id may repeat its text as well.
+        return self.work.save(self.texts.mapInArrow(build, "key long, grams binary").dropDuplicates(["key"]))
 
 
 def sketch(grams: np.ndarray) -> bytes:
@@ -297,12 +323,11 @@ def named_sets(sets: DataFrame, keys: DataFrame, *columns: str) -> DataFrame:
     return sets.select("key", *columns).filter(needed("key"))
 
 
-def verified(pairs: DataFrame, sets: DataFrame, work: Workspace) -> DataFrame:
+def verified(pairs: DataFrame, sketches: DataFrame, grams: GramSets, work: Workspace) -> DataFrame:
     """The pairs (a, b) of set keys that are similar, compared exactly."""
-    def with_sets(pairs: DataFrame, *columns: str) -> DataFrame:
-        few_sets = named_sets(sets, pairs.select(F.explode(F.array("a", "b"))), *columns)
+    def with_sets(pairs: DataFrame, sets: DataFrame, *columns: str) -> DataFrame:
         for side in "ab":
-            pairs = pairs.join(few_sets.select(F.col("key").alias(side), *(F.col(c).alias(f"{c}_{side}") for c in columns)), side)
+            pairs = pairs.join(sets.select(F.col("key").alias(side), *(F.col(c).alias(f"{c}_{side}") for c in columns)), side)
         return pairs.select("a", "b", *(f"{c}_{side}" for c in columns for side in "ab"))
 
     def by_sketch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -316,10 +341,13 @@ def verified(pairs: DataFrame, sets: DataFrame, work: Workspace) -> DataFrame:
                 [similar(x.as_py(), y.as_py()) for x, y in zip(batch.column(2), batch.column(3))], pa.bool_()))
 
     few, many = SIMILAR
-    sized = with_sets(pairs, "n", "sketch").filter(
+    either = F.explode(F.array("a", "b"))
+    sized = with_sets(pairs, named_sets(sketches, pairs.select(either), "n", "sketch"), "n", "sketch").filter(
         many * F.least("n_a", "n_b") >= few * F.greatest("n_a", "n_b"))
     likely = work.save(sized.mapInArrow(by_sketch, "a long, b long"))
-    return with_sets(likely, "grams").mapInArrow(by_grams, "a long, b long")
+    if likely.isEmpty():
+        return likely
+    return with_sets(likely, grams.of(likely.select(either)), "grams").mapInArrow(by_grams, "a long, b long")
 
 
 def joining_links(table: pa.Table) -> pa.Table:
@@ -353,7 +381,7 @@ def joining_links(table: pa.Table) -> pa.Table:
     return pa.table(list(np.array(links, np.int64).reshape(-1, 2).T), ["a", "b"])
 
 
-def linked_in_blocks(groups: DataFrame, classes: DataFrame, sets: DataFrame, work: Workspace) -> DataFrame:
+def linked_in_blocks(groups: DataFrame, classes: DataFrame, sketches: DataFrame, grams: GramSets, work: Workspace) -> DataFrame:
     """Links (a, b) that connect all similar members of large groups.
 
     Members are dealt to blocks of bounded size, and a task compares two
@@ -364,11 +392,11 @@ def linked_in_blocks(groups: DataFrame, classes: DataFrame, sets: DataFrame, wor
     """
     members = groups.select(F.array_min("members").alias("group"), F.explode("members").alias("key")).distinct()
     members = work.save(members.join(classes.withColumnRenamed("node", "key"), "key", "left")
-                        .join(named_sets(sets, members.select("key"), "n"), "key")
+                        .join(named_sets(sketches, members.select("key"), "n"), "key")
                         .select("group", "key", "n", F.coalesce("component", "key").alias("class")))
 
-    def blocks(count: str, grams: str) -> Column:
-        return F.ceil(F.greatest(F.col(count) / BLOCK_SETS, F.col(grams) / BLOCK_GRAMS, F.least(F.lit(BLOCKS), F.col(count) / 32)))
+    def blocks(count: str, total: str) -> Column:
+        return F.ceil(F.greatest(F.col(count) / BLOCK_SETS, F.col(total) / BLOCK_GRAMS, F.least(F.lit(BLOCKS), F.col(count) / 32)))
 
     sizes = (members.groupBy("group", "class").agg(F.count(F.lit(1)).alias("count"), F.sum("n").alias("grams"))
              .groupBy("group").agg(F.max(F.struct("count", "class", "grams")).alias("main"),
@@ -382,7 +410,7 @@ def linked_in_blocks(groups: DataFrame, classes: DataFrame, sets: DataFrame, wor
         "group", "key", "class",
         F.when(connected, F.col("blocks") + F.pmod(place, "main_blocks")).otherwise(F.pmod(place, "blocks")).alias("block"),
         F.when(connected, F.col("blocks")).otherwise(F.col("blocks") + F.col("main_blocks")).alias("partners"))
-    met = dealt.join(named_sets(sets, members.select("key"), "grams"), "key").withColumn(
+    met = dealt.join(grams.of(members.select("key")), "key").withColumn(
         "partner", F.explode(F.sequence(F.lit(0).cast("long"), F.col("partners") - 1)))
     return (met.select("group", F.least("block", "partner").alias("low"), F.greatest("block", "partner").alias("high"),
                        "block", "key", "class", "grams")
@@ -423,14 +451,12 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     work = Workspace(docs.sparkSession, "near-dedup")
     groups = candidate_groups(docs, text_col, frequent_shingles(docs, text_col))
     groups = work.save(groups.withColumn("group", F.monotonically_increasing_id()))
-    # The n-grams are kept once for each set; the table with every document's own goes at once.
-    raw = Workspace(docs.sparkSession, "near-sets")
-    described = raw.save(document_sets(docs, id_col, text_col, BlockedBloom.of_column(
+    described = work.save(document_sets(docs, id_col, text_col, BlockedBloom.of_column(
         groups.select(F.explode("members")).distinct())))
-    sets = work.save(described.filter("grams is not null").drop("id").dropDuplicates(["key"]))
-    described = work.save(described.select("id", "key", "n"))
-    raw.remove()
-    links = classes = large = None
+    sketches = work.save(described.filter("sketch is not null").select(
+        "key", "n", "sketch", F.xxhash64("id").alias("row")).dropDuplicates(["key"]))
+    grams = GramSets(docs, id_col, text_col, sketches, work)
+    classes = large = None
     first, stop = 0, 1
     pending = groups
     while not pending.isEmpty():
@@ -441,12 +467,14 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
             for side in "ab":
                 pairs = pairs.join(classes.select(F.col("node").alias(side), F.col("component").alias(f"in_{side}")), side, "left")
             pairs = pairs.filter(F.coalesce("in_a", "a") != F.coalesce("in_b", "b")).select("a", "b")
-        found = work.save(verified(work.save(pairs), sets, work))
+        found = work.save(verified(work.save(pairs), sketches, grams, work))
         if large is not None:
-            found = found.union(work.save(linked_in_blocks(large, classes, sets, work)))
+            found = found.union(work.save(linked_in_blocks(large, classes, sketches, grams, work)))
             large = None
-        links = found if links is None else links.union(found)
-        classes = components(links, work)
+        if classes is None:
+            classes = components(found, work)
+        elif not found.isEmpty():
+            classes = components(classes.toDF("a", "b").union(found), work)
         first, stop = stop, 4 * stop
         pending = groups.filter(F.size("members") > first + 1)
         member = F.explode("members").alias("node")
