@@ -141,14 +141,12 @@ def selection_shortfall(eligible: DataFrame, n_bins: int) -> DataFrame:
 def all_groups_plan(report: DataFrame, groups: DataFrame, plan: PlanSettings) -> DataFrame:
     """The next tasks of every group at once, task numbers continuing by group name.
 
-    Each group's top ``n_bins`` are kept by a ranking filter that Spark
-    applies before the shuffle, so the largest group sends at most
-    ``n_bins`` rows per partition.
+    Bins are numbered over range partitions, so a group that holds most of
+    them is spread over many tasks, whatever ``n_bins`` is.
     """
     check_cycle_numbers(groups)
     eligible = eligible_bins(bins_in_group(report, groups, None))
-    rank = F.row_number().over(Window.partitionBy("group_name").orderBy(*priority()))
-    selected = eligible.withColumn("priority_rank", rank).where(F.col("priority_rank") <= plan.n_bins)
+    selected = with_ordinal(eligible, priority(), "priority_rank", ["group_name"]).where(F.col("priority_rank") <= plan.n_bins)
     dealt = deal_into_tasks(shuffled_selection(selected, plan.seed, ["group_name"]),
                             plan.n_tasks, ["group_name"])
     per_group = dealt.groupBy("group_name").agg(
