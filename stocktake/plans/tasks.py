@@ -76,8 +76,10 @@ def campaign_schedule(eligible: DataFrame, cycle_number: int, n_bins: int) -> Da
     number of rounds costs a few distributed sorts, not one job per round.
     """
     order = [F.asc_nulls_last("last_movement_date"), F.asc("bin")]
+    if cycle_number == 2:
+        # Both tiers are read from it, and the report behind it is costly.
+        eligible = eligible.select("bin", "tier", "last_movement_date").checkpoint()
     first = with_ordinal(eligible.where(F.col("tier") == 0), order, "_i")
-    first = first.checkpoint()
     a = first.count()
     rounds0 = -(-a // n_bins)
     rest = a - (rounds0 - 1) * n_bins if a else 0
