@@ -127,6 +127,17 @@ def test_stock_at_the_edges_of_its_time(spark):
     assert stock_at(asked.limit(0), history).count() == 0
 
 
+def test_a_small_file_of_long_lasting_stock_is_never_broadcast(spark, tmp_path):
+    # Made-up stock that compresses well: the file says little about the rows that it holds.
+    day = datetime(2026, 1, 1, tzinfo=UTC)
+    spark.range(1000).selectExpr("'b' || id % 10 bin", "'i' item_code", "1D quantity", "timestamp'2020-01-01' valid_from",
+                                 "timestamp'2030-01-01' valid_to").write.parquet(str(tmp_path / "history"))
+    asked = spark.createDataFrame([(f"b{i}", day + timedelta(days=400 * j)) for i in range(10) for j in range(3)], "bin string, at timestamp")
+    stock = stock_at(asked, spark.read.parquet(str(tmp_path / "history")))
+    assert "Broadcast" not in stock._jdf.queryExecution().executedPlan().toString()
+    assert {r["stock_lines"] for r in stock.collect()} == {100}
+
+
 def test_campaign_start_of_the_rolled_over_job(spark, sf001):
     rows = jobs.campaign_rollover(spark, sf001)
     groups = WarehouseTables(spark, sf001).audit_groups
