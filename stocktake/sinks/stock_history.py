@@ -13,6 +13,8 @@ from stocktake.functions import exact_sum
 from stocktake.operators.stock import site_inventory
 
 ENTRY = ["bin", "item_code", "owner_code"]
+#: Rows of one entry and snapshot that a task sorts or adds up, about 100 MB of memory.
+ROWS_PER_TASK = 500_000
 _ENTRIES = "bin string, item_code string, owner_code string, lines long, pieces double, taken_us long"
 
 
@@ -44,9 +46,13 @@ def add_snapshots(snapshots: DataFrame, times: Iterable[datetime], site: str, fo
     new = spark.createDataFrame(new.collect(), new.schema)
     if new.isEmpty():
         return
-    entries = (site_inventory(snapshots, site).where(F.col("bin").isNotNull())
-               .join(F.broadcast(new), "taken_at", "left_semi")
-               .groupBy(*ENTRY, F.unix_micros("taken_at").alias("taken_us"))
+    lines = (site_inventory(snapshots, site).where(F.col("bin").isNotNull())
+             .join(F.broadcast(new), "taken_at", "left_semi")
+             .select(*ENTRY, "quantity", F.unix_micros("taken_at").alias("taken_us")))
+    # Few lines share an entry, so adding them up before they are dealt out would only fill memory.
+    # Ranges by time also leave each task few folders to write.
+    entries = (lines.repartitionByRange(_tasks(lines), "taken_us", *ENTRY)
+               .groupBy(*ENTRY, "taken_us")
                .agg(F.count(F.lit(1)).alias("lines"),
                     F.coalesce(F.round(exact_sum("quantity"), 3).cast("double"), F.lit(0.0)).alias("pieces")))
     (entries.write.partitionBy("taken_us").mode("overwrite").option("partitionOverwriteMode", "dynamic")
@@ -54,6 +60,11 @@ def add_snapshots(snapshots: DataFrame, times: Iterable[datetime], site: str, fo
     new.coalesce(1).write.mode("append").parquet(f"{folder}/times")
 
 
+def _tasks(rows: DataFrame) -> int:
+    """Tasks to deal ``rows`` out to, so that none takes more memory when there are more rows."""
+    return rows.count() // ROWS_PER_TASK + 1
+
+
 def stock_history(spark: SparkSession, folder: str) -> DataFrame:
     """One row per bin, item and owner, and longest run of snapshots that show the same lines and pieces.
 
@@ -65,7 +76,8 @@ def stock_history(spark: SparkSession, folder: str) -> DataFrame:
     taken = recorded_times(spark, folder).select(
         "taken_at", F.unix_micros("taken_at").alias("taken_us"), F.row_number().over(order).alias("n"),
         F.lead("taken_at").over(order).alias("next_at"))
-    entries = spark.read.schema(_ENTRIES).parquet(f"{folder}/entries").join(F.broadcast(taken), "taken_us")
+    stored = spark.read.schema(_ENTRIES).parquet(f"{folder}/entries")
+    entries = stored.join(F.broadcast(taken), "taken_us").repartition(_tasks(stored), *ENTRY)
     same = Window.partitionBy(*ENTRY, "lines", "pieces").orderBy("n")
     # Within consecutive snapshots, the snapshot's number and the row's number grow alike.
     return (entries.withColumn("run", F.col("n") - F.row_number().over(same))

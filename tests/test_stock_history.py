@@ -6,6 +6,7 @@ import pytest
 
 from stocktake.operators import followup as fu
 from stocktake.operators.items import with_abc_class
+from stocktake.sinks import stock_history as sh
 from stocktake.sinks.stock_history import add_snapshots, stock_history
 
 UTC = timezone.utc
@@ -26,6 +27,16 @@ def test_history_of_snapshots(spark, tmp_path, steps):
     assert found == [("b", 1, 3, 1, 1.0), ("b", 4, 5, 1, 1.0), ("b", 5, None, 2, 1.0), ("c", 1, 2, 1, 0.0), ("c", 5, None, 1, 2.0)]
 
 
+def test_more_stock_is_dealt_out_to_more_tasks(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(sh, "ROWS_PER_TASK", 20)
+    stock = spark.createDataFrame([(DAYS[0], SITE, f"b{i % 100}", "i", "o", 1.0) for i in range(200)],
+                                  "taken_at timestamp, mhe string, bin string, item_code string, owner_code string, quantity double")
+    add_snapshots(stock, DAYS[:1], SITE, str(tmp_path / "history"))
+    assert len(list((tmp_path / "history" / "entries").glob("taken_us=*/*.parquet"))) > 5
+    rows = stock_history(spark, str(tmp_path / "history"))
+    assert rows.rdd.getNumPartitions() > 5 and [tuple(r) for r in rows.groupBy("lines", "pieces").count().collect()] == [(2, 2.0, 100)]
+
+
 def test_history_of_an_empty_site(spark, tmp_path):
     stock = spark.createDataFrame([], "taken_at timestamp, mhe string, bin string, item_code string, owner_code string, quantity double")
     add_snapshots(stock, DAYS, SITE, str(tmp_path / "history"))
