@@ -10,6 +10,8 @@ from string import ascii_lowercase, ascii_uppercase
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from stocktake.session import saved
+
 #: Stripped at both ends of a line before it is compared.
 WHITE_SPACE = " \t\n\x0b\f\r"
 #: Shared lines, the most frequent ones, that are joined by broadcast.
@@ -44,13 +46,14 @@ def dedup_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
     repeat an id count as one document. Rows without an id keep all lines and
     count for no other document. Other columns are not read.
 
-    Only hashes are counted and joined; a text moves once, to meet the places
-    of its dropped lines. The most frequent lines are joined by broadcast, so
+    Texts are split and hashed once, and the hashes are kept in the shared
+    folder. Only these are counted and joined; a text moves once, to meet the
+    places of its dropped lines. The most frequent lines are joined by broadcast, so
     none of them gathers in one task however many documents hold it.
     """
     rows = docs.select(F.col(id_col).alias("id"), F.coalesce(text_col, F.lit("")).alias("text"))
     rows = rows.withColumn("version", F.xxhash64("text"))
-    lines = hashed_lines(rows.where(F.col("id").isNotNull()), min_chars)
+    lines = saved(hashed_lines(rows.where(F.col("id").isNotNull()), min_chars), "line-hashes")
     shared = (lines.groupBy("h1", "h2").agg(F.count_distinct("id").alias("docs"), F.max("id").alias("keeper"))
               .where(F.col("docs") >= min_docs))
     hot = F.broadcast(shared.orderBy(F.desc("docs"), "h1", "h2").limit(HOT_LINES).select("h1", "h2", "keeper"))

@@ -59,6 +59,12 @@ def test_line_dedup_with_more_frequent_lines_than_are_broadcast(spark, monkeypat
     assert got == Counter({(d, sum(d < 8 - i for i in range(9 - d) if 9 - i >= 3)): 2 for d in range(9)})
 
 
+def test_line_dedup_hashes_lines_once(spark):
+    docs = spark.createDataFrame([(i, "a line that all of these documents share") for i in range(4)], "doc_id long, text string")
+    plan = line_dedup.dedup_lines(docs)._jdf.queryExecution().executedPlan().toString()
+    assert "posexplode" not in plan and "Join" in plan
+
+
 def test_line_dedup_splits_a_long_text_once(spark):
     docs = spark.createDataFrame([(i, "\n".join(["a shared line of some length"] + [str(j) for j in range(200_000)])) for i in range(3)],
                                  "doc_id long, text string")
