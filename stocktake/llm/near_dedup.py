@@ -42,8 +42,8 @@ FREQUENT_KEPT = 1_000_000
 SKETCH = 512
 #: Documents whose signatures are gathered in one group, on average.
 DOCS_PER_GROUP = 2000
-#: Groups of up to so many members are compared pair by pair, larger ones in blocks.
-PAIRED = 64
+#: In groups of up to so many members, sketches first tell which ones need an exact comparison.
+SKETCHED = 64
 #: Sets and n-grams in a block, and blocks that a group is spread over if it has enough members.
 BLOCK_SETS, BLOCK_GRAMS, BLOCKS = 1000, 250_000, 8
 
@@ -184,11 +184,18 @@ def frequent_shingles(docs: DataFrame, text_col: str) -> np.ndarray:
 
 
 def candidate_groups(docs: DataFrame, text_col: str, frequent: np.ndarray) -> DataFrame:
-    """Distinct groups of set keys that share a signature, as arrays ``members``, and the ``sizes`` of the sets.
+    """``(group, key, near)``: the sets that share a signature, by key.
+
+    A group is named by its first member, which has no row of its own; ``near``
+    tells whether a set's size lets it be similar to that one. Texts with a
+    common passage share many signatures: groups with the same first member
+    are mostly the same, and are one here. So there are never more rows than
+    signatures, however large the groups are.
 
     Signatures travel packed, many to a row, so the shuffle moves little more
     than eight bytes and an index for each.
     """
+    few, many = SIMILAR
     session = docs.sparkSession
     buckets = max(int(session.conf.get("spark.sql.shuffle.partitions")), docs.count() // DOCS_PER_GROUP)
 
@@ -229,20 +236,13 @@ def candidate_groups(docs: DataFrame, text_col: str, frequent: np.ndarray) -> Da
         # The first member is compared with all others: take the one with the fewest rare n-grams.
         order = np.flatnonzero(likely)
         order = order[np.lexsort((keys[order], place[order], hashes[order]))]
-        hashes, keys, grams = hashes[order], keys[order], size[order]
-        if not len(keys):
-            return pa.table([pa.array([], pa.list_(pa.int64()))] * 2, ["members", "sizes"])
-        first = np.flatnonzero(np.append(True, hashes[1:] != hashes[:-1]))
-        size = np.diff(np.append(first, len(hashes)))
-        with np.errstate(over="ignore"):
-            content = np.add.reduceat(mix(keys.view(np.uint64)), first)
-        shared = np.flatnonzero(size > 1)
-        shared = shared[np.unique(content[shared], return_index=True)[1]]
-        bounds, at = np.append(0, np.cumsum(size[shared])).astype(np.int32), _ranges(first[shared], size[shared])
-        return pa.table([pa.ListArray.from_arrays(bounds, x[at]) for x in (keys, grams)], ["members", "sizes"])
+        hashes, keys, size = hashes[order], keys[order], size[order]
+        first = np.searchsorted(hashes, hashes)
+        near = many * np.minimum(size, size[first]) >= few * np.maximum(size, size[first])
+        return pa.table([keys[first], keys, near], ["group", "key", "near"]).filter(pa.array(first < np.arange(len(keys))))
 
     return (docs.select(text_col).mapInArrow(sign, "bucket int, hashes binary, place binary, set_at binary, keys binary, sizes binary")
-            .groupBy("bucket").applyInArrow(gather, "members array<long>, sizes array<long>").distinct())
+            .groupBy("bucket").applyInArrow(gather, "group long, key long, near boolean").distinct())
 
 
 def document_sets(docs: DataFrame, id_col: str, text_col: str, candidates: BlockedBloom) -> DataFrame:
@@ -350,6 +350,31 @@ def verified(pairs: DataFrame, sketches: DataFrame, grams: GramSets, work: Works
     return with_sets(likely, grams.of(likely.select(either)), "grams").mapInArrow(by_grams, "a long, b long")
 
 
+def has_partner(sizes: np.ndarray, classes: np.ndarray, sketches: np.ndarray) -> np.ndarray:
+    """Which sets may be similar to one of another class, as far as their sketches tell."""
+    few, many = SIMILAR
+    difference = np.array([np.abs(sketches - own).sum(axis=1) for own in sketches.astype(np.int16)])
+    likely = difference * (many + few) <= (sizes + sizes[:, None]) * (many - few)
+    return (likely & (classes != classes[:, None])).any(axis=1)
+
+
+def likely_members(members: DataFrame, sketches: DataFrame) -> DataFrame:
+    """The members ``(group, key, n, class)`` of small groups that ``has_partner`` finds."""
+    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            sets = batch.column(0).flatten()
+            n, classes = (sets.field(name).to_numpy() for name in ("n", "class"))
+            counters = np.frombuffer(b"".join(sets.field("sketch").to_pylist()), np.uint8).reshape(-1, SKETCH)
+            bounds = np.append(0, np.cumsum(pc.list_value_length(batch.column(0)).to_numpy()))
+            found = [has_partner(n[a:b], classes[a:b], counters[a:b]) for a, b in zip(bounds, bounds[1:])]
+            yield pa.RecordBatch.from_arrays([sets.field(name) for name in ("group", "key", "n", "class")],
+                                             ["group", "key", "n", "class"]).filter(pa.array(np.concatenate([np.empty(0, bool), *found])))
+
+    return (members.join(sketches.select("key", "n", "sketch"), "key")
+            .groupBy("group").agg(F.collect_list(F.struct("group", "key", "n", "class", "sketch")).alias("sets"))
+            .select("sets").mapInArrow(compare, "group long, key long, n long, class long"))
+
+
 def joining_links(table: pa.Table) -> pa.Table:
     """Links between similar sets of two blocks, as few as connect what all such links would.
 
@@ -381,20 +406,13 @@ def joining_links(table: pa.Table) -> pa.Table:
     return pa.table(list(np.array(links, np.int64).reshape(-1, 2).T), ["a", "b"])
 
 
-def linked_in_blocks(groups: DataFrame, classes: DataFrame, sketches: DataFrame, grams: GramSets, work: Workspace) -> DataFrame:
-    """Links (a, b) that connect all similar members of large groups.
+def linked_in_blocks(members: DataFrame, grams: GramSets) -> DataFrame:
+    """Links (a, b) that connect all similar ``members`` (group, key, n, class) of each group.
 
     Members are dealt to blocks of bounded size, and a task compares two
     blocks, so no row or task grows with a group. Members of a group's largest
-    class are connected already and only meet the others. Texts of one
-    template share many n-grams: groups with the same least member are mostly
-    the same, and are compared as one.
+    class are connected already and only meet the others.
     """
-    members = groups.select(F.array_min("members").alias("group"), F.explode("members").alias("key")).distinct()
-    members = work.save(members.join(classes.withColumnRenamed("node", "key"), "key", "left")
-                        .join(named_sets(sketches, members.select("key"), "n"), "key")
-                        .select("group", "key", "n", F.coalesce("component", "key").alias("class")))
-
     def blocks(count: str, total: str) -> Column:
         return F.ceil(F.greatest(F.col(count) / BLOCK_SETS, F.col(total) / BLOCK_GRAMS, F.least(F.lit(BLOCKS), F.col(count) / 32)))
 
@@ -417,20 +435,6 @@ def linked_in_blocks(groups: DataFrame, classes: DataFrame, sketches: DataFrame,
             .groupBy("group", "low", "high").applyInArrow(joining_links, "a long, b long"))
 
 
-def _pairs(first: int, stop: int) -> Column:
-    """Pairs of the members numbered first to stop - 1 with all later ones whose size is near enough."""
-    few, many = SIMILAR
-    members = F.arrays_zip(F.col("members").alias("key"), F.col("sizes").alias("n"))
-    pivots = F.slice(members, first + 1, stop - first)
-
-    def partners(a: Column, i: Column) -> Column:
-        near = F.filter(F.slice(members, i + first + 2, F.size("members")),
-                        lambda b: many * F.least(a["n"], b["n"]) >= few * F.greatest(a["n"], b["n"]))
-        return F.transform(near, lambda b: F.struct(a["key"].alias("a"), b["key"].alias("b")))
-
-    return F.flatten(F.transform(pivots, partners))
-
-
 def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """``(id, n_shingles, component_id)``: the group of near duplicates of every row.
 
@@ -441,52 +445,35 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
 
     Documents with equal sets are one candidate. In every group that shares a
     signature all members are first compared with one of them. Only groups
-    that this leaves in several components go on. In small ones, four times as
-    many members are compared with the rest each time, and pairs that are
-    connected by then are skipped. Large ones are compared in blocks. So a
-    large group of copies costs one comparison each, and one whose members
-    stay apart takes time for all its pairs, but never holds them.
+    that this leaves in several components go on. In small ones, sketches tell
+    which members may be similar to one of another component; these, and all
+    members of large ones, are compared exactly, in blocks. Pairs exist only
+    inside a task, and only links that connect something leave it. So a large
+    group of copies costs one comparison each, and one whose members stay
+    apart takes time for all its pairs, but never holds them.
     """
     bound_batches(docs.sparkSession)
     work = Workspace(docs.sparkSession, "near-dedup")
-    groups = candidate_groups(docs, text_col, frequent_shingles(docs, text_col))
-    groups = work.save(groups.withColumn("group", F.monotonically_increasing_id()))
+    groups = work.save(candidate_groups(docs, text_col, frequent_shingles(docs, text_col)))
     described = work.save(document_sets(docs, id_col, text_col, BlockedBloom.of_column(
-        groups.select(F.explode("members")).distinct())))
+        groups.select("key").union(groups.select("group")).distinct())))
     sketches = work.save(described.filter("sketch is not null").select(
         "key", "n", "sketch", F.xxhash64("id").alias("row")).dropDuplicates(["key"]))
     grams = GramSets(docs, id_col, text_col, sketches, work)
-    classes = large = None
-    first, stop = 0, 1
-    pending = groups
-    while not pending.isEmpty():
-        paired = pending if classes is None else pending.filter(F.size("members") <= PAIRED)
-        pairs = paired.select(F.explode(_pairs(first, stop)).alias("p")).select(
-            F.least("p.a", "p.b").alias("a"), F.greatest("p.a", "p.b").alias("b")).distinct()
-        if classes is not None:
-            for side in "ab":
-                pairs = pairs.join(classes.select(F.col("node").alias(side), F.col("component").alias(f"in_{side}")), side, "left")
-            pairs = pairs.filter(F.coalesce("in_a", "a") != F.coalesce("in_b", "b")).select("a", "b")
-        found = work.save(verified(work.save(pairs), sketches, grams, work))
-        if large is not None:
-            found = found.union(work.save(linked_in_blocks(large, classes, sketches, grams, work)))
-            large = None
-        if classes is None:
-            classes = components(found, work)
-        elif not found.isEmpty():
-            classes = components(classes.toDF("a", "b").union(found), work)
-        first, stop = stop, 4 * stop
-        pending = groups.filter(F.size("members") > first + 1)
-        member = F.explode("members").alias("node")
-        apart = (pending.select("group", member).join(classes, "node", "left").groupBy("group")
-                 .agg(F.min(F.coalesce("component", "node")).alias("low"), F.max(F.coalesce("component", "node")).alias("high"))
-                 .filter("low < high"))
-        pending = work.save(pending.join(apart.select("group"), "group", "left_semi"))
-        if first == 1:
-            large, groups = pending.filter(F.size("members") > PAIRED), groups.filter(F.size("members") <= PAIRED)
-            large = None if large.isEmpty() else large
-    if classes is None:
-        classes = described.select(F.col("key").alias("node"), F.col("key").alias("component")).limit(0)
+    pairs = groups.filter("near").select(F.least("group", "key").alias("a"), F.greatest("group", "key").alias("b")).distinct()
+    classes = components(verified(work.save(pairs), sketches, grams, work), work)
+
+    members = work.save(groups.select("group", "key").join(classes.withColumnRenamed("node", "key"), "key", "left")
+                        .select("group", "key", F.coalesce("component", "key").alias("class")))
+    apart = (members.groupBy("group").agg(F.min("class").alias("low"), F.max("class").alias("high"), F.count(F.lit(1)).alias("count"))
+             .filter("low < high").select("group", (F.col("count") > SKETCHED).alias("large")))
+    members = work.save(members.join(apart, "group"))
+    large = members.filter("large")
+    unsettled = work.save(likely_members(members.filter("not large"), sketches).union(
+        large.join(named_sets(sketches, large.select("key"), "n"), "key").select("group", "key", "n", "class")))
+    if not unsettled.isEmpty():
+        classes = components(classes.toDF("a", "b").union(linked_in_blocks(unsettled, grams)), work)
+
     joined = described.select("id", "key", "n").join(classes, F.col("key") == F.col("node"), "left").select(
         "id", "n", F.coalesce("component", "key").alias("class"))
     linked = joined.filter("n > 0")

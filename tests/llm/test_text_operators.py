@@ -5,6 +5,7 @@ import os
 import re
 from itertools import combinations
 
+import numpy as np
 import pytest
 import tiktoken
 from hypothesis import given, settings
@@ -13,6 +14,7 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from stocktake.llm import bpe, chat, exact_dedup, near_dedup, packing, suffix_dedup
+from stocktake.llm.store import Workspace
 
 SCHEMA = "doc_id long, text string, kept string, component string"
 
@@ -104,6 +106,25 @@ def test_near_duplicates_of_one_template(spark):
     assert {row["doc_id"]: row["component_id"] for row in got} == {i: first[places[i * 7919 % len(places)]] for i in range(6000)}
 
 
+def test_near_duplicates_with_a_common_passage(spark, monkeypatch):
+    """Made-up texts that share a rare passage but are not similar: no table holds all their pairs."""
+    rows, save = [], Workspace.save
+
+    def counted(self, df):
+        table = save(self, df)
+        rows.append(table.count())
+        return table
+
+    monkeypatch.setattr(Workspace, "save", counted)
+    monkeypatch.setattr(near_dedup, "frequent_shingles", lambda docs, text_col: np.empty(0, np.uint64))
+    shared = " ".join(f"s{n}" for n in range(10))
+    texts = [(i, f"{shared} " + " ".join(f"w{i}n{n}" for n in range(10))) for i in range(60)]
+    texts += [(i + 60, f"{text} more") for i, text in texts[::20]]
+    got = near_dedup.near_duplicates(spark.createDataFrame(texts, "doc_id long, text string")).collect()
+    assert {row["doc_id"]: row["component_id"] for row in got} == {i: i % 60 for i, _ in texts}
+    assert max(rows) <= 5 * len(texts)
+
+
 def test_repeated_passages(docs):
     seen, expected, left = set(), {}, {}
     for i, text in sorted(texts_of(docs).items()):
